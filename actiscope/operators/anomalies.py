@@ -85,11 +85,11 @@ def _label(x) -> str:
     return str(f.numerator) if f.denominator == 1 else str(float(f))
 
 
-def _unpivot_cells(base: DataFrame, cells: list[Column]) -> DataFrame:
+def _unpivot_cells(base: DataFrame, cells: list[Column], keep: list[str] = ()) -> DataFrame:
     """Explode (column_name, value) structs, skipping NULL entries, next to date_info."""
     arr = F.filter(F.array(*cells), lambda e: e.isNotNull())
-    return base.select("date_info", F.explode(arr).alias("_cell")).select(
-        "date_info", F.col("_cell.column_name").alias("column_name"), F.col("_cell.value").alias("value")
+    return base.select(*keep, "date_info", F.explode(arr).alias("_cell")).select(
+        *keep, "date_info", F.col("_cell.column_name").alias("column_name"), F.col("_cell.value").alias("value")
     )
 
 
@@ -109,8 +109,9 @@ def zscore_outliers(df: DataFrame, ts: str, cols: list[str] | None = None, thres
 
     Statistics use non-NULL finite values only (NaN and infinities are left out of
     both the statistics and the findings); a column whose deviation is NULL or 0
-    flags nothing. All columns' statistics are one aggregate row, which is
-    broadcast (its size is fixed by the number of columns).
+    flags nothing. All columns' statistics are one aggregate row, computed first
+    (as Spark computes an uncorrelated scalar subquery) and inlined as literals, so
+    the flagging pass is a plain filter over the table.
     """
     fields = _fields(df, ts, cols, (NUMERIC,))
     if not fields:
@@ -122,14 +123,18 @@ def zscore_outliers(df: DataFrame, ts: str, cols: list[str] | None = None, thres
     stats = narrow.agg(
         *[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(len(fields))],
         *[F.stddev_samp(f"_x{i}").alias(f"_s{i}") for i in range(len(fields))],
-    )
-    joined = narrow.crossJoin(F.broadcast(stats))
+    ).first()
     cells = []
     for i, f in enumerate(fields):
-        x, m, s = F.col(f"_x{i}"), F.col(f"_m{i}"), F.col(f"_s{i}")
-        flagged = x.isNotNull() & s.isNotNull() & (s != 0) & (F.abs(x - m) / s > F.lit(float(threshold)))
+        mean, sd = stats[f"_m{i}"], stats[f"_s{i}"]
+        if mean is None or sd is None or sd == 0 or sd != sd:
+            continue
+        x = F.col(f"_x{i}")
+        flagged = x.isNotNull() & (F.abs(x - F.lit(float(mean))) / F.lit(float(sd)) > F.lit(float(threshold)))
         cells.append(F.when(flagged, _cell(f.name, F.col(f"_t{i}"))))
-    found = _unpivot_cells(joined, cells)
+    if not cells:
+        return empty_findings(df)
+    found = _unpivot_cells(narrow, cells)
     return found.withColumn("check_type", F.lit(f"ZSCORE > {_label(threshold)}"))
 
 
@@ -182,10 +187,13 @@ def date_range_violations(
     cols: list[str] | None = None,
     lower: str = "2000-01-01",
     as_of: str | Column | None = None,
+    keep: list[str] = (),
 ) -> DataFrame:
     """Date and timestamp cells before ``lower`` or after ``as_of`` (its midnight), both strict.
 
-    ``as_of`` defaults to the current date, fixed once per query.
+    ``as_of`` defaults to the current date, fixed once per query. It may also be a
+    column (of a small joined table of as-of dates), with ``keep`` naming the
+    columns to carry into the findings, so one pass serves many as-of dates.
     """
     fields = _fields(df, ts, cols, (TEMPORAL,))
     if not fields:
@@ -197,8 +205,8 @@ def date_range_violations(
         c = col(f.name)
         bad = (c < _bound(lower, f.dataType)) | (c > _bound(upper, f.dataType))
         cells.append(F.when(bad, _cell(f.name, timestamp_text(c))))
-    base = df.select(timestamp_text(col(ts_name)).alias("date_info"), *[col(f.name) for f in fields])
-    return _unpivot_cells(base, cells).withColumn("check_type", F.lit(DATE_RANGE_CHECK))
+    base = df.select(*keep, timestamp_text(col(ts_name)).alias("date_info"), *[col(f.name) for f in fields])
+    return _unpivot_cells(base, cells, keep).withColumn("check_type", F.lit(DATE_RANGE_CHECK))
 
 
 def null_rate_violations(df: DataFrame, ts: str, cols: list[str] | None = None, max_pct: float = 5) -> DataFrame:
@@ -282,3 +290,24 @@ def detect_anomalies(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def detect_anomalies_without_dates(
+    df: DataFrame,
+    ts: str,
+    zscore: float = 3,
+    rare_ratio: float = 0.05,
+    null_pct: float = 5,
+    change_pct: float = 50,
+) -> DataFrame:
+    """The four checks that do not depend on an as-of date."""
+    parts = [
+        zscore_outliers(df, ts, threshold=zscore),
+        rare_categories(df, ts, ratio=rare_ratio),
+        null_rate_violations(df, ts, max_pct=null_pct),
+        row_count_changes(df, ts, max_pct=change_pct),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -94,10 +94,15 @@ class TableStore:
         in ``df`` are replaced, so replaying one step of a job replaces that step's
         rows and keeps the others.
         """
-        writer = df.write.mode(mode).option("path", self.path(name))
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.format("parquet").saveAsTable(name)
+            (
+                df.write.mode(mode)
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partition_by)
+                .parquet(self.path(name))
+            )
+            return
+        df.write.mode(mode).option("path", self.path(name)).format("parquet").saveAsTable(name)
 
     def register(self, name: str, location: str, schema: T.StructType) -> None:
         """Register an existing Parquet folder (such as one partition) as table ``name``."""
@@ -105,6 +110,9 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         self.spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet LOCATION '{location}'")
 
+    def partition_path(self, name: str, column: str, value: str) -> str:
+        return f"{self.path(name)}/{column}={value}"
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
