@@ -181,6 +181,56 @@ def retention_text(retained: Column, cohort_size: Column, retention_format: str)
     return F.concat(hundredths_text(hundredths), F.lit("%"))
 
 
+def _month_entries(um: DataFrame) -> DataFrame:
+    """Per month: rows, active users, cohort size and retained users, from one per-user pass.
+
+    Each user's active months are gathered once (sorted, bounded by the log's span)
+    and turned back into one entry per active month; the first entry also carries
+    the user's cohort membership and retention. One aggregation by month then gives
+    every monthly figure, so the log is reduced to (user, month) only once.
+    """
+    months = F.array_sort(
+        F.collect_list(
+            F.when(
+                F.col(_M).isNotNull(),
+                F.struct(F.col(_M).alias("m"), F.col("month_first_ts").alias("ts"), F.col("rows").alias("rows")),
+            )
+        )
+    )
+    per_user = um.groupBy("user_id").agg(
+        months.alias("_months"),
+        F.sum(F.when(F.col(_M).isNull(), F.col("rows"))).alias("_null_rows"),
+    )
+    second = F.get(F.col("_months"), 1)
+    entries = F.transform(
+        F.col("_months"),
+        lambda e, i: F.struct(
+            e["m"].alias("m"),
+            e["rows"].alias("rows"),
+            (i == 0).alias("cohort"),
+            ((i == 0) & F.col("user_id").isNotNull() & F.coalesce(second["m"] == e["m"] + 1, F.lit(False))).alias("retained"),
+        ),
+    )
+    null_entry = F.when(
+        F.col("_null_rows").isNotNull(),
+        F.array(
+            F.struct(
+                F.lit(None).cast("int").alias("m"),
+                F.col("_null_rows").alias("rows"),
+                (F.size("_months") == 0).alias("cohort"),
+                F.lit(False).alias("retained"),
+            )
+        ),
+    ).otherwise(F.array())
+    exploded = per_user.select("user_id", F.explode(F.concat(entries, null_entry)).alias("_e"))
+    return exploded.groupBy(F.col("_e.m").alias(_M)).agg(
+        F.sum("_e.rows").alias("total_activity_cnt"),
+        F.count("user_id").alias("mau"),
+        F.count_if("_e.cohort").alias("cohort_size"),
+        F.count_if("_e.retained").alias("retained"),
+    )
+
+
 def monthly_activity_summary(log: DataFrame, k: int = 3, retention_format: str = "fraction") -> DataFrame:
     """The monthly engagement report, newest month first (the NULL month first of all).
 
@@ -188,22 +238,13 @@ def monthly_activity_summary(log: DataFrame, k: int = 3, retention_format: str =
     8 gives '0.38%'); ``"percent"`` prints a true percentage ('37.50%'). A month with
     no cohort has '0.00%'; a month with no viewed product a NULL list.
     """
-    um = user_months(log)
-    months = um.groupBy(_M).agg(
-        F.sum("rows").alias("total_activity_cnt"),
-        F.count("user_id").alias("mau"),
-    )
-    cohorts = _cohorts(user_first_months(um)).withColumnRenamed("cohort_month", "_c")
+    months = _month_entries(user_months(log))
     lists = _top_lists_by_index(_top_by_index(log, k)).withColumnRenamed(_M, "_t")
-    joined = months.join(cohorts, months[_M].eqNullSafe(cohorts["_c"]), "left").join(
-        lists, months[_M].eqNullSafe(lists["_t"]), "left"
-    )
+    joined = months.join(lists, months[_M].eqNullSafe(lists["_t"]), "left")
     return joined.select(
         year_month_of(F.col(_M)).alias("year_month"),
         F.col("mau").cast("long").alias("mau"),
-        retention_text(F.coalesce("retained", F.lit(0)), F.coalesce("cohort_size", F.lit(0)), retention_format).alias(
-            "retention_rate"
-        ),
+        retention_text(F.col("retained"), F.col("cohort_size"), retention_format).alias("retention_rate"),
         rounded_ratio(F.col("total_activity_cnt"), F.col("mau"), 6).alias("avg_activities_per_user"),
         F.col("top_products"),
     ).orderBy(F.col("year_month").desc_nulls_first())
