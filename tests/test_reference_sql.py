@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from actiscope.plans import anomaly_jobs, engagement_jobs
+from actiscope.plans import anomaly_jobs, engagement_jobs, quality_jobs
 from actiscope.plans.reference_sql import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables_dir
 
-JOB_MODULES = [engagement_jobs, anomaly_jobs]
+JOB_MODULES = [engagement_jobs, anomaly_jobs, quality_jobs]
 
 
 def _job(name):
