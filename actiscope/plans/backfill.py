@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from actiscope.functions.months import month_index, month_start_of, year_month_of
 from actiscope.operators import engagement
-from actiscope.operators.joins import anti_join_existing, materialize
+from actiscope.operators.joins import materialize
 from actiscope.sources.schemas import MONTHLY_SUMMARY
 from actiscope.sources.tables import TableStore, read_table, scratch_folder
 
@@ -71,11 +71,16 @@ class MonthlyBackfill:
 
     def _finalise(self, month: int, cohort: DataFrame, active_next: DataFrame | None) -> None:
         """Write the report row of ``month`` from its stats and its cohort's retention."""
-        size = cohort.count()
-        retained = 0
-        if active_next is not None and size:
-            members = cohort.where(F.col("user_id").isNotNull()).select("user_id")
-            retained = members.join(active_next, "user_id", "left_semi").count()
+        if active_next is None:
+            size, retained = cohort.count(), 0
+        else:
+            marks = active_next.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("_u"), F.lit(True).alias("_next"))
+            counts = (
+                cohort.join(marks, cohort["user_id"] == marks["_u"], "left")
+                .agg(F.count(F.lit(1)).alias("size"), F.count("_next").alias("retained"))
+                .first()
+            )
+            size, retained = counts["size"], counts["retained"]
         stats = self._read(STATS, "year_month string, mau bigint, avg_activities_per_user double, top_products string, month int")
         row = stats.where(F.col("month") == month).select(
             "year_month",
@@ -95,8 +100,9 @@ class MonthlyBackfill:
         rows = self._rows_of(m)
         self._write(self._month_stats(rows), STATS, m)
         active = materialize(rows.select("user_id").distinct())
-        earlier = self._read(COHORTS, "user_id string, month int").where(F.col("month") < m).select("user_id")
-        self._write(anti_join_existing(active, earlier, ["user_id"], null_safe=True), COHORTS, m)
+        earlier = self._read(COHORTS, "user_id string, month int").where(F.col("month") < m).select(F.col("user_id").alias("_seen"))
+        new_users = active.join(earlier, active["user_id"].eqNullSafe(earlier["_seen"]), "left_anti")
+        self._write(new_users, COHORTS, m)
         if i > 0:
             p = months[i - 1]
             self._finalise(p, self._cohort(p), active if m == p + 1 else None)
