@@ -49,7 +49,7 @@ class MonthlyBackfill:
         self.state.save(df.withColumn("month", F.lit(month)), name, partition_by=["month"])
 
     def months(self) -> list[int]:
-        """The log's calendar months, oldest first (one row per month reaches the driver)."""
+        """The log's calendar months, oldest first (one row per month reaches the Spark driver)."""
         keys = self.log.select(month_index(F.col("activity_timestamp")).alias("m")).where(F.col("m").isNotNull()).distinct()
         return sorted(r["m"] for r in keys.collect())
 
