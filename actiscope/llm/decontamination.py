@@ -8,7 +8,7 @@ and the alignment's score says how much of the item the text gives away.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,6 +132,17 @@ def _word_chances(documents: DataFrame, text: str, keys: np.ndarray) -> dict[int
     return {r["word"] & 0xFFFFFFFFFFFFFFFF: r["n"] / total for r in rows if not r["all"]}
 
 
+def _finder(seeds: Seeds, least: float) -> Callable[[Column], Column]:
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    @F.arrow_udf(_FOUND)
+    def find(column: pa.Array) -> pa.Array:
+        rows = [leaks for part in column_pieces(column) for leaks in seeds.find(_letters(part), least)]
+        return pa.array([[dict(zip(("item_id", "score", "start", "end"), leak, strict=True)) for leak in leaks] for leaks in rows], kind)
+
+    return find
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", least: float = LEAK) -> Column:
     """For each text of ``documents``, its leaks as an array of ``item_id, score, start, end`` (in words).
 
@@ -150,14 +161,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "tex
             continue
         words = _letters(share["text"].combine_chunks())
         seeds = Seeds.of(share["item_id"].to_numpy(), words, _word_chances(documents, text, words.hashes), least=least)
-
-        @F.arrow_udf(_FOUND)
-        def find(column: pa.Array, seeds: Seeds = seeds) -> pa.Array:
-            rows = [r for part in column_pieces(column) for r in seeds.find(_letters(part), least)]
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
-            return pa.array([[dict(zip(("item_id", "score", "start", "end"), x, strict=True)) for x in r] for r in rows], kind)
-
-        found.append(find(F.col(f"`{text}`")))
+        found.append(_finder(seeds, least)(F.col(f"`{text}`")))
     return F.concat(*found) if len(found) > 1 else found[0]
 
 
