@@ -206,27 +206,45 @@ def _present(words: Words, known: Lookup, stems: tuple[int, ...]) -> tuple[np.nd
     return np.concatenate([text_of, text_of[often]]), np.concatenate([2 * term, 2 * term[often] + 1]), len(words.counts)
 
 
+def _telling_terms(parts: list[pa.Array], target: np.ndarray, least: int, sure: float) -> np.ndarray:
+    """Hashes of the terms that at least ``least`` texts hold and that go with the target by ``sure`` standard errors.
+
+    Terms are counted in a table of fixed size by their leading bits, so that the memory
+    needed does not grow with the texts' vocabulary.
+    """
+    held, excess, at, chosen = np.zeros(1 << 22), np.zeros(1 << 22), 0, []
+    slots = lambda hashes: (hashes >> np.uint64(42)).astype(np.int64)
+    for part in parts:
+        words = _letters(part)
+        for _, places, hashes in _terms(words, STEMS):
+            pairs = np.unique(slots(hashes) << 32 | (np.searchsorted(words.first, places, "right") - 1))
+            np.add.at(held, pairs >> 32, 1)
+            np.add.at(excess, pairs >> 32, target[at + (pairs & 0xFFFFFFFF)] - target.mean())
+        at += len(part)
+    telling = (held >= least) & (excess > sure * np.sqrt(np.maximum(1, held)) * max(1e-9, target.std() if at else 0))
+    for part in parts:
+        for _, _, hashes in _terms(_letters(part), STEMS):
+            chosen.append(np.unique(hashes[telling[slots(hashes)]]))
+    return np.unique(np.concatenate(chosen)) if chosen else np.zeros(0, np.uint64)
+
+
 def fit_classifier(texts: pa.Array, labels: np.ndarray, voters: LabelModel, least: int = 5, sure: float = 5.0) -> ToxicityModel:
     """A logistic regression on the probabilities of the voters and, as one more voter, the given labels (1: toxic).
 
     Its features are the words and word beginnings that at least ``least`` texts hold and
     that go with toxic texts by more than ``sure`` standard errors.
     """
-    words, voter = _letters(texts), _Voters()
-    target = voters.posterior(voter.votes(words).astype(float), labels)
-    terms = []
-    for _, at, hashes in _terms(words, STEMS):
-        text_of = np.searchsorted(words.first, at, "right") - 1
-        order = np.lexsort((text_of, hashes))
-        hashes, text_of = hashes[order], text_of[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (text_of[1:] != text_of[:-1])
-        keys, begins, held = np.unique(hashes[new], return_index=True, return_counts=True)
-        if len(keys):
-            excess = np.add.reduceat(target[text_of[new]] - target.mean(), begins) / np.sqrt(held) / max(1e-9, target.std())
-            terms.append(keys[(held >= least) & (excess > sure)])
-    known = Lookup(np.concatenate([voter.words.keys, *terms]))
-    present = text_of, feature, n = _present(words, known, STEMS)
+    voter, parts = _Voters(), list(column_pieces(texts))
+    votes = [voter.votes(_letters(part)).astype(float) for part in parts]
+    target = voters.posterior(np.concatenate(votes), labels) if parts else np.zeros(0)
+    known = Lookup(np.concatenate([voter.words.keys, _telling_terms(parts, target, least, sure)]))
+    present, at = [], 0
+    for part in parts:
+        text_of, feature, n = _present(_letters(part), known, STEMS)
+        present.append((text_of + at, feature))
+        at += n
+    text_of, feature = (np.concatenate(x) for x in zip(*present, strict=True)) if parts else (np.zeros(0, np.int64),) * 2
+    present, n = (text_of, feature, at), at
 
     # Words of the lists start from what their list's voter is worth, as the sample may lack them.
     start = np.zeros(2 * len(known.keys))
