@@ -35,6 +35,9 @@ RATIO = 1.25
 SPARE = 3
 #: N-grams that one task compares at a time; larger clusters are dealt out in pairs of blocks.
 BLOCK = 3_000_000
+#: Ranges of a set's sketch, and the share of them in which linked sets agree at least. Linked sets
+#: agree in four fifths on average; of 17 ranges, 5 or fewer agree less than once in 100,000 links.
+SKETCH, AGREE = 64, 0.3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +133,76 @@ class Signatures:
         return owners, keys
 
 
+def sketches(elements: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each sorted set, one byte of the least element in each of 64 equal ranges; 0 where there is none."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = owner * SKETCH + (elements >> np.uint64(42)).astype(np.int64)
+    begins = np.flatnonzero(np.diff(place, prepend=-1))
+    out = np.zeros((len(first) - 1) * SKETCH, np.uint8)
+    out[place[begins]] = mix(elements[begins]) % np.uint64(255) + np.uint64(1)
+    data = out.tobytes()
+    return [data[i : i + SKETCH] for i in range(0, len(data), SKETCH)]
+
+
+def _alike(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the sketches of others agree with one in ``AGREE`` of the ranges that either fills."""
+    filled = (one | others) > 0
+    return ((one == others) & filled).sum(1) >= AGREE * filled.sum(1)
+
+
+def _meetings(entries: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+    """``a, b``: links that connect all sets which share a key and whose sketches do not rule each other out.
+
+    Each key's sets become stars, not pairs.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["keys"]
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            docs = np.repeat(batch["doc_id"].to_numpy(), np.diff(lists.offsets.to_numpy()))
+            share = (keys % np.uint64(tasks)).astype(np.int32)
+            order = np.argsort(share, kind="stable")
+            names, starts = np.unique(share[order], return_index=True)
+            cut = pa.array(np.append(starts, len(keys)).astype(np.int32))
+            listed = [pa.ListArray.from_arrays(cut, pa.array(x[order])) for x in (keys.view(np.int64), docs)]
+            yield pa.RecordBatch.from_arrays([pa.array(names), *listed], ["share", "keys", "docs"])
+
+    def shared(table: pa.Table) -> pa.Table:
+        keys, docs = (np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in ("keys", "docs"))
+        _, where, count = np.unique(keys, return_inverse=True, return_counts=True)
+        again = count[where] > 1
+        return pa.table({"key": keys[again], "doc_id": docs[again]})
+
+    def connect(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([("key", "ascending"), ("doc_id", "ascending")])
+        keys, docs = table["key"].to_numpy(), table["doc_id"].to_numpy()
+        marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        begins = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1 if len(keys) else 0))
+        sizes = np.diff(np.append(begins, len(keys)))
+        two = begins[sizes == 2]
+        two = two[_alike(marks[two], marks[two + 1])]
+        edges = [np.stack([docs[two + 1], docs[two]])]
+        for begin, size in zip(begins[sizes > 2], sizes[sizes > 2], strict=True):
+            # Grow one star after another: what is like a member joins, until nothing is left to ask.
+            left = np.arange(begin, begin + size)
+            while len(left) > 1:
+                asking, left = [left[0]], left[1:]
+                centre = docs[asking[0]]
+                while asking and len(left):
+                    near = _alike(marks[asking.pop()], marks[left])
+                    edges.append(np.stack([docs[left[near]], np.full(near.sum(), centre)]))
+                    asking.extend(left[near])
+                    left = left[~near]
+        a, b = np.unique(np.concatenate(edges, axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    sent = entries.select("doc_id", "keys").mapInArrow(send, "share int, keys array<long>, docs array<long>")
+    pairs = sent.groupBy("share").applyInArrow(shared, "key long, doc_id long").join(known, "doc_id")
+    task = F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task")
+    return pairs.select(task, "key", "doc_id", "sketch").groupBy("task").applyInArrow(connect, "a long, b long").distinct()
+
+
 def link_sets(elements: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     """For each of several sets, the least number of a set that it is connected to by links.
 
@@ -200,15 +273,17 @@ def link_texts(documents: DataFrame, words: int = 5, percent: int = 80, doc_id:
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))
                 ids = batch["doc_id"].slice(at, len(part))
                 at += len(part)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(print_.view(np.int64)), lists], ["doc_id", "n", "same", "keys"])
+                cells = [ids, pa.array(sizes), pa.array(print_.view(np.int64)), pa.array(sketches(elements, first), pa.binary()), lists]
+                yield pa.RecordBatch.from_arrays(cells, ["doc_id", "n", "same", "sketch", "keys"])
 
-    signed = stored(texts.mapInArrow(sign, "doc_id long, n long, same long, keys array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(sign, "doc_id long, n long, same long, sketch binary, keys array<long>"), "signatures")
     filled = signed.where("n > 0 AND doc_id IS NOT NULL")
     # One row stands for all texts with the same set.
-    stands = stored(filled.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")), "sets")
-    entries = filled.join(stands.select("same", "doc_id"), ["same", "doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    lists = entries.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("last > b")
-    met = entries.join(lists, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+    stands = filled.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    stands = stored(stands, "sets")
+    entries = filled.select("same", "doc_id", "keys").join(stands.select("same", "doc_id"), ["same", "doc_id"], "left_semi")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(signed.agg(F.sum("n")).first()[0] or 0) // BLOCK)
+    met = _meetings(entries, stands.select("doc_id", "sketch"), tasks)
     clusters = connected_components(met)
 
     members = stands.join(clusters, stands["doc_id"] == clusters["node"]).select("doc_id", "n", F.col("component").alias("cluster"))
