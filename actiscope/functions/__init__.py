@@ -2,7 +2,6 @@
 
 from actiscope.functions.months import month_index, month_start_of, year_month_of, year_month
 from actiscope.functions.text import (
-    cell_text,
     fixed2_text,
     half_up_ratio,
     hundredths_text,
@@ -17,7 +16,6 @@ __all__ = [
     "month_start_of",
     "year_month_of",
     "year_month",
-    "cell_text",
     "fixed2_text",
     "half_up_ratio",
     "hundredths_text",

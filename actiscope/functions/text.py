@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -52,14 +51,3 @@ def signed_percent_change_text(new: Column, old: Column) -> Column:
 def timestamp_text(c: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' plus the fraction without trailing zeros; dates as 'yyyy-MM-dd'."""
     return c.cast("string")
-
-
-def cell_text(c: Column, dtype: T.DataType) -> Column:
-    """A cell as text in the form of its own type.
-
-    Integers and decimals print their digits (a decimal keeps its scale), floats and
-    doubles print their shortest Java form for their own width (999.0, 1.0E7), dates
-    and timestamps as in :func:`timestamp_text`. Each column is cast on its own,
-    before any union, so a float is never widened to a double first.
-    """
-    return c.cast("string")

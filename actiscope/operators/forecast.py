@@ -1,10 +1,11 @@
 """Forecasting monthly row counts from their history.
 
-Each month's count is forecast from the months before it by a least-squares
-line through the last ``window`` months present (month keys as x, so gaps keep
-their distance); with a single earlier month the forecast is that month's count.
+Each month's count is forecast from the ``window`` calendar months before it by a
+least-squares line through those that have rows; with a single one the forecast is
+that month's count, with none there is no forecast. Months from the as-of month on are
+left out, as they are unfinished or come from wrong clocks.
 A month misses its forecast when it deviates by more than ``max_pct`` percent.
-One extra row per table forecasts the month after the last one. The window runs
+One extra row per table forecasts the as-of month. The window runs
 over one row per month, partitioned by table, so it stays small at any scale.
 """
 
@@ -13,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from actiscope.functions.months import year_month_of
+from actiscope.functions.months import month_index, year_month_of
 from actiscope.operators.anomalies import monthly_row_counts
 
 
-def forecast_from_counts(counts: DataFrame, window: int = 6, max_pct: float = 50) -> DataFrame:
-    """From ``table_name, _m, n``: forecast, deviation and miss flag per month, plus the next month."""
-    last = counts.groupBy("table_name").agg(F.max("_m").alias("_last"))
-    nxt = last.select("table_name", (F.col("_last") + 1).alias("_m"), F.lit(None).cast("long").alias("n"))
+def forecast_from_counts(counts: DataFrame, as_of: str, window: int = 6, max_pct: float = 50) -> DataFrame:
+    """From ``table_name, _m, n``: forecast, deviation and miss flag per month, plus the as-of month."""
+    month = month_index(F.lit(as_of).cast("date"))
+    counts = counts.where(F.col("_m") < month)
+    nxt = counts.select("table_name").distinct().select("table_name", month.alias("_m"), F.lit(None).cast("long").alias("n"))
     allm = counts.unionByName(nxt)
-    w = Window.partitionBy("table_name").orderBy("_m").rowsBetween(-window, -1)
+    w = Window.partitionBy("table_name").orderBy("_m").rangeBetween(-window, -1)
     x, y = F.col("_m").cast("double"), F.col("n").cast("double")
     sums = allm.select(
         "table_name",
@@ -51,10 +53,10 @@ def forecast_from_counts(counts: DataFrame, window: int = 6, max_pct: float = 50
     )
 
 
-def forecast_monthly_row_counts(tables: dict[str, tuple[DataFrame, str]], window: int = 6, max_pct: float = 50) -> DataFrame:
+def forecast_monthly_row_counts(tables: dict[str, tuple[DataFrame, str]], as_of: str, window: int = 6, max_pct: float = 50) -> DataFrame:
     """Forecasts for several tables, each given as ``(DataFrame, datetime column)``."""
     parts = [monthly_row_counts(df, ts).withColumn("table_name", F.lit(name)) for name, (df, ts) in tables.items()]
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    return forecast_from_counts(counts, window, max_pct)
+    return forecast_from_counts(counts, as_of, window, max_pct)

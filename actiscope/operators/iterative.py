@@ -2,96 +2,66 @@
 
 Round k takes the mean and sample deviation of each column's values that earlier
 rounds kept and removes those more than ``threshold`` deviations away; a column
-stops when a round removes nothing or its deviation is NULL or 0. The values are
-unpivoted and materialised once; each round is then one aggregation over them,
-whose result (two numbers per column) is read back like a scalar subquery. A
-value's round is the first round whose bounds it violates, so no per-round copy
-of the data is written.
+stops when a round removes nothing or its deviation is NULL or 0. The table stays
+as it is: a round is one aggregation over it for all columns still running, and
+only removed values become rows of their own. Each round removes a value or ends
+its column, so no limit on rounds is needed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actiscope.functions.text import timestamp_text
 from actiscope.operators.anomalies import NUMERIC, _fields, _finite_double, col, resolve_column
-from actiscope.operators.joins import materialize
 
-#: Safety stop: the process converges long before this on real data.
-MAX_ROUNDS = 500
+
+def _outside(x: Column, bounds: tuple[float, float], threshold: float) -> Column:
+    mean, deviation = bounds
+    return F.abs(x - F.lit(mean)) / F.lit(deviation) > F.lit(float(threshold))
 
 
-def _round_of(x: Column, rounds: list[tuple[float, float]], threshold: float) -> Column:
-    expr = None
-    for k, (mean, sd) in enumerate(rounds, start=1):
-        flagged = F.abs(x - F.lit(mean)) / F.lit(sd) > F.lit(float(threshold))
-        expr = F.when(flagged, F.lit(k)) if expr is None else expr.when(flagged, F.lit(k))
-    return F.lit(None).cast("long") if expr is None else expr.cast("long")
+def _kept(x: Column, rounds: list[tuple[float, float]], threshold: float) -> Column:
+    """The value where no round so far removed it, else NULL."""
+    if not rounds:
+        return x
+    return F.when(~reduce(Column.__or__, [_outside(x, b, threshold) for b in rounds]), x)
 
 
 def iterative_zscore_outliers(df: DataFrame, ts: str, cols: list[str] | None = None, threshold: float = 3) -> DataFrame:
     """``date_info, column_name, value, round`` for every value removed by the iterated test."""
-    fields = _fields(df, ts, cols, (NUMERIC,))
-    ts_name = resolve_column(df, ts)
-    spark = df.sparkSession
-    if not fields:
-        return spark.createDataFrame([], "date_info string, column_name string, value string, round bigint")
-    cells = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            _finite_double(col(f.name), f.dataType).alias("x"),
-            col(f.name).cast("string").alias("value"),
-        )
-        for f in fields
-    ]
-    long = materialize(
-        df.select(timestamp_text(col(ts_name)).alias("date_info"), F.explode(F.array(*cells)).alias("_c"))
-        .select("date_info", "_c.*")
-        .where(F.col("x").isNotNull())
-    )
-    rounds: dict[str, list[tuple[float, float]]] = {f.name: [] for f in fields}
-    active = set(rounds)
-    x = F.col("x")
-    for _ in range(MAX_ROUNDS):
-        if not active:
-            break
-        kept = None
-        for name in active:
-            cond = (F.col("column_name") == name) & _round_of(x, rounds[name], threshold).isNull()
-            kept = cond if kept is None else kept | cond
-        stats = long.where(kept).groupBy("column_name").agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s")).collect()
-        new_bounds = {}
-        for r in stats:
-            if r["s"] is None or r["s"] == 0 or r["s"] != r["s"]:
-                active.discard(r["column_name"])
-            else:
-                new_bounds[r["column_name"]] = (float(r["m"]), float(r["s"]))
-        for name in list(active):
-            if name not in new_bounds:
-                active.discard(name)
-        if not new_bounds:
-            break
-        removed_cond = None
-        for name, (m, s) in new_bounds.items():
-            c = (
-                (F.col("column_name") == name)
-                & _round_of(x, rounds[name], threshold).isNull()
-                & (F.abs(x - F.lit(m)) / F.lit(s) > F.lit(float(threshold)))
-            )
-            removed_cond = c if removed_cond is None else removed_cond | c
-        removed = {r["column_name"]: r["n"] for r in long.where(removed_cond).groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for name, bounds in new_bounds.items():
-            if removed.get(name, 0) == 0:
-                active.discard(name)
-            else:
-                rounds[name].append(bounds)
-    round_col = None
-    for name, bounds in rounds.items():
-        if not bounds:
-            continue
-        expr = F.when(F.col("column_name") == name, _round_of(x, bounds, threshold))
-        round_col = expr if round_col is None else F.coalesce(round_col, expr)
-    if round_col is None:
-        return spark.createDataFrame([], "date_info string, column_name string, value string, round bigint")
-    return long.select("date_info", "column_name", "value", round_col.alias("round")).where(F.col("round").isNotNull())
+    values = {f.name: _finite_double(col(f.name), f.dataType) for f in _fields(df, ts, cols, (NUMERIC,))}
+    rounds: dict[str, list[tuple[float, float]]] = {name: [] for name in values}
+    counts: dict[str, int] = {}
+    running = list(values)
+    while running:
+        figures = []
+        for i, name in enumerate(running):
+            kept = _kept(values[name], rounds[name], threshold)
+            figures += [F.count(kept).alias(f"n{i}"), F.avg(kept).alias(f"m{i}"), F.stddev_samp(kept).alias(f"s{i}")]
+        row, still = df.agg(*figures).first(), []
+        for i, name in enumerate(running):
+            n, mean, deviation = row[f"n{i}"], row[f"m{i}"], row[f"s{i}"]
+            if counts.get(name) == n:  # the last round removed nothing
+                rounds[name].pop()
+            elif deviation:
+                rounds[name].append((mean, deviation))
+                counts[name] = n
+                still.append(name)
+        running = still
+
+    cells = []
+    for name, x in values.items():
+        if rounds[name]:
+            removed = [F.when(_outside(x, b, threshold), F.lit(k)) for k, b in enumerate(rounds[name], start=1)]
+            number = F.coalesce(*removed).cast("long")
+            cell = F.struct(F.lit(name).alias("column_name"), col(name).cast("string").alias("value"), number.alias("round"))
+            cells.append(F.when(number.isNotNull(), cell))
+    if not cells:
+        return df.sparkSession.createDataFrame([], "date_info string, column_name string, value string, round bigint")
+    found = F.filter(F.array(*cells), lambda cell: cell.isNotNull())
+    dated = df.select(timestamp_text(col(resolve_column(df, ts))).alias("date_info"), F.explode(found).alias("_cell"))
+    return dated.select("date_info", "_cell.*")

@@ -43,10 +43,10 @@ def filter_join(big: DataFrame, keys: DataFrame, on: list[str], how: str = "left
     in place without a shuffle. Otherwise both sides are shuffled on the keys (and
     adaptive execution splits skewed partitions).
     """
-    keys = materialize(keys.select(*on))
+    keys = materialize(keys.select(*on).distinct())
     size = keys.select(
         F.count(F.lit(1)).alias("n"),
-        F.sum(sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + 16 for c in on), F.lit(0))).alias("b"),
+        F.sum(sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in on), F.lit(0))).alias("b"),
     ).first()
     budget = broadcast_budget(big.sparkSession)
     if size["n"] == 0 and how == "left_semi":
@@ -58,10 +58,10 @@ def filter_join(big: DataFrame, keys: DataFrame, on: list[str], how: str = "left
 
 def null_safe_filter_join(big: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
     """Like :func:`filter_join`, with NULL equal to NULL on every key column."""
-    keys = materialize(keys.select(*on))
+    keys = materialize(keys.select(*on).distinct())
     size = keys.select(
         F.count(F.lit(1)).alias("n"),
-        F.sum(sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + 16 for c in on), F.lit(0))).alias("b"),
+        F.sum(sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in on), F.lit(0))).alias("b"),
     ).first()
     if size["n"] == 0 and how == "left_semi":
         return big.limit(0)

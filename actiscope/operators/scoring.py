@@ -4,9 +4,10 @@ A Spark ML pipeline learns the usual shape of the rows from all of their numeric
 and categorical columns together: non-finite numbers become missing, missing
 numbers are imputed with the median and flagged, numbers are scaled robustly
 (median and interquartile range, so sentinel values do not squash the rest),
-categories are one-hot encoded (rare and unseen ones kept as their own slot), and
-k-means clusters the resulting vectors. A row's score is its distance to the
-centre of its cluster: rows far from every usual pattern score high. Training
+categories are hashed into a fixed number of slots, and k-means clusters the
+resulting vectors. A few extreme rows can take a cluster for themselves, so only
+clusters with a fair share of the rows count as usual. A row's score is its distance
+to the nearest usual centre: rows far from every usual pattern score high. Training
 and scoring are distributed; the centres, k vectors, are the only model state.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, RobustScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, RobustScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,12 @@ def learned_anomaly_scores(
     exclude: list[str] = (),
     k: int = 8,
     seed: int = 7,
+    least_share: float = 0.02,
 ) -> DataFrame:
     """``id_cols`` plus ``cluster`` and ``anomaly_score`` for every row of ``df``.
 
-    Features are every numeric and text column not in ``id_cols`` or ``exclude``.
+    Features are every numeric and text column not in ``id_cols`` or ``exclude``. A cluster
+    is usual when it holds at least ``least_share`` of the rows.
     """
     skip = set(id_cols) | set(exclude)
     numeric = [f for f in df.schema.fields if f.name not in skip and column_family(f.dataType) == NUMERIC]
@@ -62,20 +65,22 @@ def learned_anomaly_scores(
         ]
     cat_in = [f"c{i}" for i in range(len(text))]
     if cat_in:
-        stages += [
-            StringIndexer(inputCols=cat_in, outputCols=[f"{c}_x" for c in cat_in], handleInvalid="keep"),
-            OneHotEncoder(inputCols=[f"{c}_x" for c in cat_in], outputCols=[f"{c}_v" for c in cat_in], handleInvalid="keep"),
-        ]
-    parts = (["_num_s"] if num_in else []) + [f"m{i}" for i in range(len(numeric))] + [f"{c}_v" for c in cat_in]
+        stages.append(FeatureHasher(inputCols=cat_in, outputCol="_cat", numFeatures=128))
+    parts = (["_num_s"] if num_in else []) + [f"m{i}" for i in range(len(numeric))] + (["_cat"] if cat_in else [])
     stages += [
         VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30),
     ]
     model = Pipeline(stages=stages).fit(prepared)
-    centres = model.stages[-1].clusterCenters()
-    centre_arrays = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    sizes = model.stages[-1].summary.clusterSizes
+    usual = [i for i, n in enumerate(sizes) if n >= min(max(sizes), least_share * sum(sizes))]
+    centres = [model.stages[-1].clusterCenters()[i] for i in usual]
     scored = model.transform(prepared)
     feats = vector_to_array("features")
-    own = F.get(centre_arrays, F.col("cluster"))
-    sq = F.aggregate(F.zip_with(feats, own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+
+    def squared_distance(centre):
+        there = F.array(*[F.lit(float(v)) for v in centre])
+        return F.aggregate(F.zip_with(feats, there, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+
+    sq = F.array_min(F.array(*[squared_distance(c) for c in centres]))
     return scored.select(*[col(c) for c in id_cols], F.col("cluster").cast("int").alias("cluster"), F.sqrt(sq).alias("anomaly_score"))

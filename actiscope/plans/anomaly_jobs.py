@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from actiscope.operators import anomalies as A
 from actiscope.plans.publish import publish_findings
-from actiscope.sources.tables import TableStore, read_table
+from actiscope.sources.tables import TableStore, read_stored_columns
 
 #: Fixed as-of date and run time of the scheduled scans.
 SCAN_AS_OF = "2024-07-01"
@@ -17,7 +17,7 @@ SCAN_RUN_TS = dt.datetime(2024, 7, 1, 6, 0)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    return read_stored_columns(spark, tables_dir, name)
 
 
 def column_catalog_device_pings(spark: SparkSession, tables_dir: str) -> DataFrame:

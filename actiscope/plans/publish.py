@@ -31,15 +31,6 @@ def destination_name(table: str, run_ts: dt.datetime) -> str:
     return f"{table.strip().upper()}_ANOMALIES_{run_ts:%Y_%m_%d_%H%M}"
 
 
-def destination_column(table: str, run_ts: str = "run_ts"):
-    """The destination name as a column, from a table name and a run-time column."""
-    return F.concat(F.upper(F.trim(F.lit(table))), F.lit("_ANOMALIES_"), F.date_format(F.col(run_ts), "yyyy_MM_dd_HHmm"))
-
-
-def alert_message(destination: str) -> str:
-    return ALERT_PREFIX + destination
-
-
 def write_findings(tagged: DataFrame, store: TableStore) -> DataFrame:
     """Write findings tagged with ``destination``; returns ``destination, findings`` per destination written.
 
@@ -55,16 +46,16 @@ def write_findings(tagged: DataFrame, store: TableStore) -> DataFrame:
 
 
 def publish_findings(
-    findings: DataFrame, table: str, run_ts: dt.datetime, store: TableStore
+    findings: DataFrame, table: str, run_ts: dt.datetime | None, store: TableStore
 ) -> tuple[DataFrame, DataFrame]:
     """Write non-empty findings to the run's destination and build the alert.
 
-    Returns ``(alert, findings)``: the alert has one row (``destination, message``)
+    ``run_ts`` names the run; without one it is the current time. Returns ``(alert, findings)``: the alert has one row (``destination, message``)
     when anything was found and none otherwise; ``findings`` is the materialised
     result, so callers can return it without running the checks again.
     """
     spark = findings.sparkSession
-    dest = destination_name(table, run_ts)
+    dest = destination_name(table, run_ts or dt.datetime.now())
     stored = materialize(findings.withColumn("destination", F.lit(dest)))
     counts = write_findings(stored, store)
     alert = counts.select(

@@ -33,10 +33,12 @@ def learned_ping_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def forecast_monthly_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_monthly_row_counts(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01") -> DataFrame:
+    """Each table's monthly row counts against their forecasts, and a forecast for the month of ``as_of``."""
     return forecast.forecast_monthly_row_counts(
         {
             "device_pings": (read_table(spark, tables_dir, "device_pings"), "pinged_at"),
             "activity_log": (read_table(spark, tables_dir, "activity_log"), "activity_timestamp"),
-        }
+        },
+        as_of=as_of,
     )

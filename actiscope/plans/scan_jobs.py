@@ -22,14 +22,14 @@ from actiscope.plans.anomaly_jobs import SCAN_AS_OF, SCAN_RUN_TS
 from actiscope.plans.publish import ALERT_PREFIX, destination_name, write_findings
 from actiscope.sources.requests import OK, scan_catalog, validate_requests
 from actiscope.sources.schemas import MAIN_DATETIME_COLUMNS
-from actiscope.sources.tables import TableStore, read_table
+from actiscope.sources.tables import TableStore, read_stored_columns, read_table
 
 FINDING_COLUMNS = ["date_info", "column_name", "value", "check_type"]
 SCANNABLE_TABLES = list(MAIN_DATETIME_COLUMNS)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, tables_dir, t) for t in SCANNABLE_TABLES}
+    return {t: read_stored_columns(spark, tables_dir, t) for t in SCANNABLE_TABLES}
 
 
 def date_range_by_as_of(df: DataFrame, ts: str, as_ofs: DataFrame, lower: str = "2000-01-01") -> DataFrame:
@@ -103,8 +103,9 @@ def run_scan_requests(spark: SparkSession, tables_dir: str, store: TableStore |
     store = store or TableStore(spark)
     tables = _tables(spark, tables_dir)
     validated = materialize(validate_scan_requests(spark, tables_dir))
-    run_minute = F.date_trunc("minute", F.col("requested_at"))
-    dest = F.concat(F.upper(F.col("table_name")), F.lit("_ANOMALIES_"), F.date_format(run_minute, "yyyy_MM_dd_HHmm"))
+    # Cut from the text, so that no session time zone shifts the wall-clock time.
+    run_minute = F.translate(F.substring(F.col("requested_at").cast("string"), 1, 16), "- :", "__")
+    dest = F.concat(F.upper(F.col("table_name")), F.lit("_ANOMALIES_"), run_minute)
     ok = validated.where(F.col("status") == OK).select(
         F.col("request_id").alias("scan_id"),
         "table_name",

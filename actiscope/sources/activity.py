@@ -42,4 +42,4 @@ def with_log_comments(log: DataFrame) -> DataFrame:
 def save_activity_log(log: DataFrame, store: TableStore, table: str = "activity_log") -> DataFrame:
     """Create or replace the log table, with a comment on every column; returns the stored table."""
     store.save(with_log_comments(log), table, mode="overwrite")
-    return store.spark.table(table)
+    return store.spark.table(store.full_name(table))

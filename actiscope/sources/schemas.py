@@ -136,21 +136,6 @@ FINDINGS = T.StructType(
     ]
 )
 
-#: One accepted feed event, as ingestion stores it.
-FEED_EVENTS = T.StructType(
-    [
-        T.StructField("delivery_id", L),
-        T.StructField("batch_id", L),
-        T.StructField("user_id", S),
-        T.StructField("activity_type", S),
-        T.StructField("activity_timestamp", TS),
-        T.StructField("product_id", S),
-        T.StructField("page_views", L),
-        T.StructField("quantity", L),
-        T.StructField("price", T.DecimalType(12, 2)),
-    ]
-)
-
 #: The monthly engagement report.
 MONTHLY_SUMMARY = T.StructType(
     [

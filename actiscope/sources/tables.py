@@ -12,7 +12,6 @@ rows, never doubled ones.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_stored_columns(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` with the columns that its files have, for jobs that check whatever is there."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -42,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -56,19 +62,16 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" not in path and not path.startswith("hdfs:"):
-        return path
-    return None
-
-
 class TableStore:
-    """Tables written by the package, kept as Parquet folders under ``root``."""
+    """Tables written by the package, kept as Parquet folders under ``root``.
+
+    Tables are registered in ``database``, by default the session's current one. A name
+    leads to the store that wrote it last; the files of every store stay its own.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -76,10 +79,11 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """True when the table has been written (its commit marker is present)."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return bool(jpath.getFileSystem(conf).exists(jpath))
+        return self.folder_exists(self.path(name) + "/_SUCCESS")
+
+    def full_name(self, name: str) -> str:
+        """The table's name in the session catalog, with its database."""
+        return f"`{self.database or self.spark.catalog.currentDatabase()}`.`{name}`"
 
     def save(
         self,
@@ -102,13 +106,25 @@ class TableStore:
                 .parquet(self.path(name))
             )
             return
-        df.write.mode(mode).option("path", self.path(name)).format("parquet").saveAsTable(name)
+        df.write.mode(mode).parquet(self.path(name))
+        self.register(name, self.path(name), df.schema)
 
     def register(self, name: str, location: str, schema: T.StructType) -> None:
-        """Register an existing Parquet folder (such as one partition) as table ``name``."""
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        self.spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet LOCATION '{location}'")
+        """Register an existing Parquet folder (such as one partition) as table ``name``.
+
+        An earlier entry of that name is replaced, unless the catalog manages its files.
+        """
+        table = self.full_name(name)
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is a table of the catalog's own; choose another name or database")
+            self.spark.sql(f"DROP TABLE {table}")
+        text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {text(f.metadata['comment'])}" if "comment" in f.metadata else "")
+            for f in schema.fields
+        )
+        self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION {text(location)}")
 
     def partition_path(self, name: str, column: str, value: str) -> str:
         return f"{self.path(name)}/{column}={value}"
@@ -126,9 +142,7 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     def folder_exists(self, path: str) -> bool:
-        local = _local_path(path)
-        if local is not None:
-            return os.path.isdir(local)
+        """True when the path exists in its own filesystem, or the session's default one."""
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
