@@ -35,9 +35,11 @@ RATIO = 1.25
 SPARE = 3
 #: N-grams that one task compares at a time; larger clusters are dealt out in pairs of blocks.
 BLOCK = 3_000_000
-#: Ranges of a set's sketch, and the share of them in which linked sets agree at least. Linked sets
-#: agree in four fifths on average; of 17 ranges, 5 or fewer agree less than once in 100,000 links.
-SKETCH, AGREE = 64, 0.3
+#: Ranges of a set's sketch. Each range in which two sketches differ takes an element that only one
+#: set has, so small linked sets can differ in few. Sets that fill ``MANY`` ranges or more must also
+#: agree in the share ``AGREE``: linked ones do in four fifths on average, and in so few by a chance
+#: below one in 10**12, which is less than that of two shingles having the same hash.
+SKETCH, MANY, AGREE = 64, 48, 0.3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,13 +146,14 @@ def sketches(elements: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [data[i : i + SKETCH] for i in range(0, len(data), SKETCH)]
 
 
-def _alike(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether the sketches of others agree with one in ``AGREE`` of the ranges that either fills."""
-    filled = (one | others) > 0
-    return ((one == others) & filled).sum(1) >= AGREE * filled.sum(1)
+def _alike(one: np.ndarray, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches leave it open that sets are linked; ``sizes`` are those of both sets added up."""
+    filled, differ = ((one | others) > 0).sum(1), (one != others).sum(1)
+    few = differ * (100 + percent) <= (100 - percent) * sizes
+    return few & ((filled < MANY) | (filled - differ >= AGREE * filled))
 
 
-def _meetings(entries: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+def _meetings(entries: DataFrame, known: DataFrame, tasks: int, percent: int) -> DataFrame:
     """``a, b``: links that connect all sets which share a key and whose sketches do not rule each other out.
 
     Each key's sets become stars, not pairs.
@@ -176,12 +179,12 @@ def _meetings(entries: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
 
     def connect(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("key", "ascending"), ("doc_id", "ascending")])
-        keys, docs = table["key"].to_numpy(), table["doc_id"].to_numpy()
+        keys, docs, held = (table[c].to_numpy() for c in ("key", "doc_id", "n"))
         marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         begins = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1 if len(keys) else 0))
         sizes = np.diff(np.append(begins, len(keys)))
         two = begins[sizes == 2]
-        two = two[_alike(marks[two], marks[two + 1])]
+        two = two[_alike(marks[two], marks[two + 1], held[two] + held[two + 1], percent)]
         edges = [np.stack([docs[two + 1], docs[two]])]
         for begin, size in zip(begins[sizes > 2], sizes[sizes > 2], strict=True):
             # Grow one star after another: what is like a member joins, until nothing is left to ask.
@@ -190,7 +193,8 @@ def _meetings(entries: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
                 asking, left = [left[0]], left[1:]
                 centre = docs[asking[0]]
                 while asking and len(left):
-                    near = _alike(marks[asking.pop()], marks[left])
+                    one = asking.pop()
+                    near = _alike(marks[one], marks[left], held[one] + held[left], percent)
                     edges.append(np.stack([docs[left[near]], np.full(near.sum(), centre)]))
                     asking.extend(left[near])
                     left = left[~near]
@@ -200,7 +204,7 @@ def _meetings(entries: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
     sent = entries.select("doc_id", "keys").mapInArrow(send, "share int, keys array<long>, docs array<long>")
     pairs = sent.groupBy("share").applyInArrow(shared, "key long, doc_id long").join(known, "doc_id")
     task = F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task")
-    return pairs.select(task, "key", "doc_id", "sketch").groupBy("task").applyInArrow(connect, "a long, b long").distinct()
+    return pairs.select(task, "key", "doc_id", "n", "sketch").groupBy("task").applyInArrow(connect, "a long, b long").distinct()
 
 
 def link_sets(elements: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
@@ -283,7 +287,7 @@ def link_texts(documents: DataFrame, words: int = 5, percent: int = 80, doc_id:
     stands = stored(stands, "sets")
     entries = filled.select("same", "doc_id", "keys").join(stands.select("same", "doc_id"), ["same", "doc_id"], "left_semi")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(signed.agg(F.sum("n")).first()[0] or 0) // BLOCK)
-    met = _meetings(entries, stands.select("doc_id", "sketch"), tasks)
+    met = _meetings(entries, stands.select("doc_id", "n", "sketch"), tasks, percent)
     clusters = connected_components(met)
 
     members = stands.join(clusters, stands["doc_id"] == clusters["node"]).select("doc_id", "n", F.col("component").alias("cluster"))

@@ -194,3 +194,14 @@ def test_empty_tables(spark):
     assert empty.select(quality.train_quality_model(empty, labels).score(F.col("text"))).count() == 0
     assert empty.select(toxicity.train_toxicity_model(empty, labels).score(F.col("text"))).count() == 0
     assert packing.pack_texts(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_sketches_never_part_small_linked_sets():
+    rng = np.random.default_rng(5)
+    for size in range(5, 40):
+        for _ in range(40):
+            lost = size // 5  # four fifths in common: at the threshold
+            whole = np.unique(rng.integers(0, 1 << 48, size, dtype=np.uint64))
+            part = np.sort(rng.permutation(whole)[lost:])
+            first, second = (np.frombuffer(ngram_join.sketches(x, np.array([0, len(x)]))[0], np.uint8) for x in (whole, part))
+            assert ngram_join._alike(first, second[None], np.array([len(whole) + len(part)]), 80).all()
