@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 #: Variant type names of JSON integers.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_OR_STRING = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|STRING)$"
-_WHOLE_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+# Integers beyond 64 bits are decimals of 19 digits or more; 1.0 is a shorter one.
+_WHOLE_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def parse_details(text: Column) -> Column:

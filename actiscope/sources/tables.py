@@ -12,6 +12,7 @@ rows, never doubled ones.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,7 @@ class TableStore:
     def partition_path(self, name: str, column: str, value: str) -> str:
         return f"{self.path(name)}/{column}={value}"
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -147,3 +148,9 @@ class TableStore:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return bool(jpath.getFileSystem(conf).exists(jpath))
+
+
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps what it has done with a source folder, the same in every session."""
+    mark = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark).path(f"_jobs/{job}-{mark}")

@@ -41,3 +41,14 @@ def test_backfill_resumes_to_the_same_report(spark):
     resumed = MonthlyBackfill(log, state)
     resumed.run()
     assert resumed.report().collect() == engagement.monthly_activity_summary(log).collect()
+
+
+def test_months_added_after_a_finished_backfill_are_reported(spark):
+    log = read_table(spark, tables_dir("sf0.001"), "activity_log")
+    state = tempfile.mkdtemp(prefix="backfill-")
+    last = log.agg({"activity_timestamp": "max"}).first()[0].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    recent = log.where(log["activity_timestamp"] >= dt.datetime(2024, 3, 1))
+    MonthlyBackfill(recent.where(recent["activity_timestamp"] < last), state).run()
+    job = MonthlyBackfill(recent, state)
+    job.run()
+    assert job.report().collect() == engagement.monthly_activity_summary(recent).collect()
