@@ -32,24 +32,30 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
     Every string must lie within ``data``.
     """
-    known = min(8, length)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    leading = np.zeros(len(data), np.uint64)
+    known, steps = min(8, length), []
+    while known + sum(steps) < length:
+        steps.append(min(known + sum(steps), length - known - sum(steps)))
+    # From the last round back: a round must refine only the suffixes that later ones read.
+    wanted, rounds = np.zeros(len(data), bool), []
+    wanted[starts] = True
+    for step in reversed(steps):
+        rounds.append((step, np.flatnonzero(wanted)))
+        wanted[step:] |= wanted[:-step].copy()
+    places = np.flatnonzero(wanted)
+
+    leading, padded = np.zeros(len(places), np.uint64), np.append(data, np.zeros(8, np.uint8))
     for i in range(known):
-        leading = (leading << np.uint64(8)) | padded[i : i + len(data)]
-    bucket = np.unique(leading, return_inverse=True)[1].astype(np.int64)
-    while known < length:
-        step = min(known, length - known)
+        leading = (leading << np.uint64(8)) | padded[places + i]
+    bucket = np.zeros(len(data), np.int64)
+    bucket[places] = np.unique(leading, return_inverse=True)[1]
+    del leading, padded
+    for step, places in reversed(rounds):
         # Only buckets of several suffixes can still be parted; the others keep their number.
-        size = np.bincount(bucket)
-        open_ = np.flatnonzero(size[bucket] > 1)
-        later = bucket[np.minimum(open_ + step, len(data) - 1)]
-        pair = bucket[open_] * (len(size) + 1) + later
-        refined = np.unique(pair, return_inverse=True)[1] + len(size)
-        bucket = bucket.copy()
-        bucket[open_] = refined
+        size = np.bincount(bucket[places], minlength=int(bucket.max()) + 1)
+        open_ = places[size[bucket[places]] > 1]
+        pair = bucket[open_] * (len(size) + 1) + bucket[open_ + step]
+        bucket[open_] = np.unique(pair, return_inverse=True)[1] + len(size)
         bucket = _dense(bucket)
-        known += step
     return bucket[starts]
 
 
