@@ -236,11 +236,12 @@ def monthly_activity_summary(log: DataFrame, k: int = 3, retention_format: str =
 
     ``retention_format="fraction"`` prints the retained share with '%' appended (3 of
     8 gives '0.38%'); ``"percent"`` prints a true percentage ('37.50%'). A month with
-    no cohort has '0.00%'; a month with no viewed product a NULL list.
+    no cohort has '0.00%'; a month with no viewed product a NULL list,
+    and so has the NULL month.
     """
     months = _month_entries(user_months(log))
     lists = _top_lists_by_index(_top_by_index(log, k)).withColumnRenamed(_M, "_t")
-    joined = months.join(lists, months[_M].eqNullSafe(lists["_t"]), "left")
+    joined = months.join(lists, months[_M] == lists["_t"], "left")
     return joined.select(
         year_month_of(F.col(_M)).alias("year_month"),
         F.col("mau").cast("long").alias("mau"),

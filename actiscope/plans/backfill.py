@@ -71,7 +71,7 @@ class MonthlyBackfill:
     def _month_stats(self, rows: DataFrame) -> DataFrame:
         totals = engagement.activities_per_user(rows)
         tops = engagement.top_products_list(rows, self.k)
-        return totals.join(tops, totals["year_month"].eqNullSafe(tops["year_month"]), "left").select(
+        return totals.join(tops, totals["year_month"] == tops["year_month"], "left").select(
             totals["year_month"], "mau", "avg_activities_per_user", "top_products"
         )
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from actiscope.operators import approx, engagement
+from actiscope.operators import approx, engagement, returning, visits
 from actiscope.sources.activity import activity_log, save_activity_log
 from actiscope.sources.tables import TableStore, read_table
 
@@ -65,3 +67,18 @@ def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_product_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_product_viewers(_log(spark, tables_dir))
+
+
+def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's visits, with their length, products viewed and whether they held a purchase."""
+    return visits.activity_sessions(_log(spark, tables_dir))
+
+
+def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many viewers of each product put it into the cart and bought it."""
+    return visits.product_conversion(_log(spark, tables_dir))
+
+
+def predict_next_month_return(spark: SparkSession, tables_dir: str, month_end: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+    """How likely each new user of the month before ``month_end`` is to return in the month after it."""
+    return returning.next_month_return_scores(_log(spark, tables_dir), month_end)

@@ -80,6 +80,6 @@ SELECT m.year_month, m.mau,
            AS avg_activities_per_user,
        t.top_products
 FROM m
-LEFT JOIN h ON m.year_month IS NOT DISTINCT FROM h.year_month
-LEFT JOIN t ON m.year_month IS NOT DISTINCT FROM t.year_month
+LEFT JOIN h ON m.year_month = h.year_month
+LEFT JOIN t ON m.year_month = t.year_month
 ORDER BY m.year_month DESC NULLS FIRST
