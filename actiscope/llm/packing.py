@@ -10,7 +10,9 @@ into full sequences; only the last one of a share can be short.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from actiscope.llm.text import Texts, column_pieces, ragged
 HASHED, DIMENSIONS, BITS = 512, 3, 20
 #: Distinct words whose tokens a task remembers at a time.
 REMEMBERED = 1 << 20
+#: Words that the tokenizer gets at a time.
+ENCODED_TOGETHER = 1 << 12
 
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
@@ -45,21 +49,25 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: defaultdict[bytes, int] = defaultdict(count().__next__)  # numbers new words as they come
         self.ids, self.sizes, self.used = np.zeros(1 << 16, self.dtype), np.zeros(1 << 16, np.int64), 0
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        first, sizes = len(self.number), np.fromiter(map(len, ids), np.int64, len(ids))
-        self.number.update(zip(words, range(first, first + len(words)), strict=True))
-        flat = np.fromiter((i for x in ids for i in x), self.dtype, int(sizes.sum()))
+        """Store the ids of the words numbered last."""
+        flat: list[int] = []
+        sizes: list[int] = []
+        for i in range(0, len(words), ENCODED_TOGETHER):
+            some = [w.decode("utf-8", "replace") for w in words[i : i + ENCODED_TOGETHER]]
+            for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids = found.ids
+                flat += ids
+                sizes.append(len(ids))
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(sizes) > len(self.sizes):
+        while len(self.number) > len(self.sizes):
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
         self.ids[self.used : self.used + len(flat)] = flat
-        self.sizes[first : first + len(sizes)] = sizes
+        self.sizes[len(self.number) - len(sizes) : len(self.number)] = sizes
         self.used += len(flat)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,17 +76,19 @@ class WordTokenizer:
             self._forget()
         read = Texts(texts)
         data = read.data.tobytes()
-        split = [data[a:b].split() for a, b in zip(read.offsets[:-1], read.offsets[1:], strict=True)]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        words = [w for one in split for w in one]
-        if new := [w for w in dict.fromkeys(words) if w not in self.number]:
-            self._learn(new)
+        words: list[bytes] = []
+        ends = np.zeros(len(read.offsets) - 1, np.int64)
+        for i, (a, b) in enumerate(zip(read.offsets[:-1], read.offsets[1:], strict=True)):
+            words += data[a:b].split()
+            ends[i] = len(words)
+        known = len(self.number)
         which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if new := len(self.number) - known:
+            self._learn(list(islice(reversed(self.number), new))[::-1])
         sizes = self.sizes[which]
         starts = (np.cumsum(self.sizes[: len(self.number)]) - self.sizes[: len(self.number)])[which]
         total = np.concatenate(([0], np.cumsum(sizes)))
-        ends = np.cumsum(counts)
-        return self.ids[ragged(starts, sizes)], total[ends] - total[ends - counts]
+        return self.ids[ragged(starts, sizes)], np.diff(total[ends], prepend=0)
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
