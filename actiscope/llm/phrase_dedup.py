@@ -86,7 +86,7 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE) -> DataFrame
         return run[at], at - (np.cumsum(sizes) - sizes)[run[at]], np.ones(len(at), np.int64)
 
     anchors = recurring_anchors(documents, lambda part: _windows(Words(Texts(part)), passage), shares)
-    return covered_spans(documents, anchors, describe, repeated, shares)
+    return covered_spans(documents, anchors, describe, repeated, shares, within=False)
 
 
 def kept_words(text: Column, spans: Column, passage: int = PASSAGE) -> Column:

@@ -141,23 +141,26 @@ def covered_spans(
     describe: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]],
     repeated: Callable[[np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]],
     shares: int,
+    within: bool,
 ) -> DataFrame:
     """``doc_id, spans``: runs of windows (``start, n``) that an earlier equal window makes redundant.
 
+    Earlier is what a document of a smaller id has and, if ``within``, what comes before in the same one.
+
     ``describe`` gives, for a batch of documents with their anchors, the runs to compare:
     document, start, number of windows, anchor and content. ``repeated`` compares the runs
-    of one task, each content given once with the first document and start that has it, and
+    of one task, without those whose whole content comes earlier, and
     returns run number, offset and length of the redundant parts.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for docs, starts, sizes, keys, contents in describe(batch):
-                content, known = _first_of_each(docs, starts, contents)
+                known = _repeats(docs, starts, contents, within)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array((keys % np.uint64(shares)).astype(np.int32)), pa.array(docs), pa.array(starts.astype(np.int64)),
-                        pa.array(sizes.astype(np.int32)), pa.array([None if k else c for k, c in zip(known, content, strict=True)], pa.binary()),
+                        pa.array(sizes.astype(np.int32)), pa.array([None if k else c for k, c in zip(known, contents, strict=True)], pa.binary()),
                     ],
                     ["share", "doc_id", "start", "n", "content"],
                 )
@@ -167,7 +170,7 @@ def covered_spans(
         settled = table["content"].is_null().to_numpy()
         rows = np.flatnonzero(~settled)
         contents = table["content"].take(pa.array(rows)).to_pylist()
-        _, known = _first_of_each(docs[rows], starts[rows], contents)
+        known = _repeats(docs[rows], starts[rows], contents, within)
         settled[rows[known]] = True
         fresh = rows[~known]
         run, offset, length = repeated(docs[fresh], starts[fresh], [c for c, k in zip(contents, known, strict=True) if not k])
@@ -188,16 +191,13 @@ def covered_spans(
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
-def _first_of_each(docs: np.ndarray, starts: np.ndarray, contents: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """The contents, and which runs repeat the content of a run that comes earlier in the corpus."""
-    order = np.lexsort((starts, docs))
-    seen, known = set(), np.zeros(len(docs), bool)
-    for i in order.tolist():
-        if contents[i] in seen:
-            known[i] = True
-        else:
-            seen.add(contents[i])
-    return contents, known
+def _repeats(docs: np.ndarray, starts: np.ndarray, contents: list[bytes], within: bool) -> np.ndarray:
+    """Which runs repeat the content of an earlier run."""
+    first, known = {}, np.zeros(len(docs), bool)
+    for i in np.lexsort((starts, docs)).tolist():
+        one = first.setdefault(contents[i], i)
+        known[i] = docs[i] != docs[one] or (within and i != one)
+    return known
 
 
 def covered_units(spans: list[dict] | None, window: int, length: int) -> np.ndarray:

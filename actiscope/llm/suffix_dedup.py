@@ -105,7 +105,7 @@ def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
         return run[first], offset[first], last - first + 1
 
     anchors = recurring_anchors(documents, lambda part: _windows(Texts(part), length), shares)
-    return covered_spans(documents, anchors, describe, repeated, shares)
+    return covered_spans(documents, anchors, describe, repeated, shares, within=True)
 
 
 def kept_bytes(text: Column, spans: Column, length: int = STRING) -> Column:

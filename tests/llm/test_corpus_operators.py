@@ -98,6 +98,16 @@ def test_repeated_strings_go_and_the_first_stays(documents, texts):
     assert {r.doc_id: (r.n_removed, r.kept) for r in rows.collect()} == want
 
 
+def test_a_passage_held_twice_by_one_document_stays(spark):
+    rng = random.Random(6)
+    passage = sentence(rng, 200)
+    rows = [(1, f"{passage} {sentence(rng, 30)} {passage}"), (2, sentence(rng, 90)), (3, f"{passage} {passage} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 3):
+        found = phrase_dedup.remove_repeated_passages(docs.repartition(parts)).select("doc_id", "passages.n_removed").collect()
+        assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 0, 3: 400}
+
+
 def test_packing_loses_no_token(documents, texts):
     from tokenizers import Tokenizer
 
