@@ -20,7 +20,7 @@ from actiscope.llm.text import Lookup, Texts, Words, column_pieces
 
 #: Words in a seed, and the chance at any one place beyond which a seed is too common to be one.
 SEED, COMMON = 3, 1e-6
-#: Least score of a leak: 1 for a full copy; each changed, added or missing word costs twice its share.
+#: Least score of a leak: 1 for a full copy. An added word costs its share, a changed or missing one twice that.
 LEAK = 0.6
 #: Words of benchmark items that are sent to the tasks at a time (16 MB of hashes).
 SENT_WORDS = 2_000_000
@@ -60,6 +60,7 @@ class Seeds:
     item: np.ndarray
     place: np.ndarray
     needed: np.ndarray
+    spare: np.ndarray  # points that a leak of the item may lack
 
     @classmethod
     def of(cls, ids: np.ndarray, words: Words, chances: dict[int, float], seed: int = SEED, least: float = LEAK) -> Seeds:
@@ -74,14 +75,17 @@ class Seeds:
         keys = Lookup(hashes)
         number = np.searchsorted(keys.keys, hashes)
         order = np.argsort(number, kind="stable")
-        # An alignment of this score has at most so many edits, and each breaks at most ``seed`` seeds.
-        edits = np.floor(np.array([len(s) for s in sequences]) * (1 - least) / 2)
-        needed = np.maximum(1, np.bincount(item, minlength=len(sequences)) - seed * edits)
-        return cls(ids, sequences, keys, np.searchsorted(number[order], np.arange(len(keys.keys) + 1)), item[order], place[order], needed)
+        # For each point lost, an added word breaks most seeds: all that span its place. A changed
+        # or missing word breaks one more, but costs two points.
+        sizes = np.array([len(s) for s in sequences], np.int64)
+        spare = sizes - np.ceil(least * sizes).astype(np.int64)
+        needed = np.maximum(1, np.bincount(item, minlength=len(sequences)) - max(1, seed - 1) * spare)
+        return cls(ids, sequences, keys, np.searchsorted(number[order], np.arange(len(keys.keys) + 1)), item[order], place[order], needed, spare)
 
     def find(self, words: Words, least: float = LEAK) -> list[list[tuple[int, float, int, int]]]:
         """For each text its leaks: item, score, and the first and last word (exclusive)."""
         out: list[list] = [[] for _ in words.counts]
+        found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         starts, hashes = words.grams(SEED)
         at, key = self.keys.find(hashes)
         if not len(at):
@@ -93,24 +97,42 @@ class Seeds:
         order = np.lexsort((diagonal, item, text))
         text, item, diagonal, begin = text[order], item[order], diagonal[order], begin[order]
         sizes = np.array([len(s) for s in self.words])
-        # Hits of one item on nearby diagonals form one candidate.
-        cut = np.flatnonzero(
-            (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) > np.maximum(2, sizes[item[1:]] // 4))
-        ) + 1
+        # Hits of one item on nearby diagonals form one candidate: a leak can't stray further, as each step costs a point.
+        cut = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) > self.spare[item[1:]])) + 1
         for a, b in zip(np.append(0, cut), np.append(cut, len(text)), strict=True):
             t, i = int(text[a]), int(item[a])
             if len(np.unique(begin[a:b])) < self.needed[i]:
                 continue
-            reach, low, high = sizes[i] // 4 + 1, words.first[t], words.first[t + 1]
-            left, right = max(low, diagonal[a] - reach), min(high, diagonal[b - 1] + sizes[i] + reach)
-            window = words.hashes[left:right]
-            score, end = align(self.words[i], window)
-            if score >= least * sizes[i]:
-                _, back = align(self.words[i][::-1], window[:end][::-1])
-                out[t].append((int(self.ids[i]), score / int(sizes[i]), int(left + end - back - low), int(left + end - low)))
+            reach, low, high = self.spare[i], words.first[t], words.first[t + 1]
+            rest = [(max(low, diagonal[a] - reach), min(high, diagonal[b - 1] + sizes[i] + reach))]
+            while rest:
+                left, right = rest.pop()
+                window = words.hashes[left:right]
+                # No alignment scores more than the item's words that are there at all.
+                if np.isin(self.words[i], window).sum() < least * sizes[i]:
+                    continue
+                score, end = align(self.words[i], window)
+                if score >= least * sizes[i]:
+                    _, back = align(self.words[i][::-1], window[:end][::-1])
+                    start, end = int(left + end - back), int(left + end)
+                    found.setdefault((t, i), []).append((start - int(low), end - int(low), score))
+                    rest += [(left, start), (end, right)]
+        for (t, i), passages in found.items():
+            out[t] += [(int(self.ids[i]), score / int(sizes[i]), start, end) for start, end, score in _apart(passages)]
         return out
 
 
+def _apart(passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of passages ``start, end, score`` that overlap, as nearby candidates may give, the best."""
+    kept: list[tuple[int, int, int]] = []
+    for passage in sorted(passages):
+        if not kept or passage[0] >= kept[-1][1]:
+            kept.append(passage)
+        elif passage[2] > kept[-1][2]:
+            kept[-1] = passage
+    return kept
+
+
 def _word_chances(documents: DataFrame, text: str, keys: np.ndarray) -> dict[int, float]:
     """How often each of the given words is met in the corpus, as a share of all its words."""
 

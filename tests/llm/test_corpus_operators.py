@@ -144,6 +144,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert docs.select(F.size(benchmark_leaks(docs, items.limit(0))).alias("n")).distinct().first().n == 0
 
 
+def test_benchmark_items_with_added_words_are_found(spark):
+    rng = random.Random(2)
+    item = [f"{word}{'xyz'[i % 3]}" for i, word in enumerate("one two three four five six seven eight nine ten".split() * 2)][:18]
+    spread, block = list(item), [*item[:9], *"these seven words are put in here".split(), *item[9:]]
+    for place in (15, 12, 9, 6, 3):
+        spread.insert(place, "added")
+    texts = [" ".join([sentence(rng, 60), *words, sentence(rng, 60)]) for words in (spread, block, item[:9])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = docs.select("doc_id", F.inline(benchmark_leaks(docs, items))).collect()
+    assert {(r.doc_id, round(18 * r.score), r.end - r.start) for r in found} == {(0, 13, 23), (1, 11, 25)}
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.NET/": ("a.net", "/", "net/", "block"),
