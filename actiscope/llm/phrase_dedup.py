@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actiscope.llm.recurrence import Units, Windows, covered_spans, covered_units, recurring_anchors, shares_of
+from actiscope.llm.recurrence import Units, Windows, covered_spans, covered_units, recurring_anchors, shares_of, with_spans
 from actiscope.llm.text import Texts, Words, column_pieces, gram_hashes, window_min
 
 #: Words of a phrase, and of a passage long enough to be removed.
@@ -50,15 +50,13 @@ def locate_phrases(words: Words, size: int, phrases: np.ndarray) -> np.ndarray:
 
 
 def repeated_passages(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
-    """``doc_id, spans``: runs of ``passage``-word windows that a document with a smaller id also has."""
+    """``doc_id, version, spans``: runs of ``passage``-word windows that a document with a smaller id also has."""
     shares = shares_of(documents)
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
-        at, ids = 0, batch["doc_id"].to_numpy()
+        at = 0
         for part in column_pieces(batch["text"]):
             words, anchors = Words(Texts(part)), batch["anchors"].slice(at, len(part))
-            owners = ids[at : at + len(part)]
-            at += len(part)
             windows = _windows(words, passage)
             known = np.unique(anchors.flatten().to_numpy().view(np.uint64))
             places = np.flatnonzero(np.isin(windows.grams, known))
@@ -70,7 +68,8 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE) -> DataFrame
             text = np.searchsorted(words.first, starts, "right") - 1
             hashes = gram_hashes(words.hashes, passage).tobytes()
             contents = [hashes[8 * a : 8 * (a + n)] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
-            yield owners[text], starts - words.first[text], sizes, windows.anchors[starts], contents
+            yield at + text, starts - words.first[text], sizes, windows.anchors[starts], contents
+            at += len(part)
 
     def repeated(docs: np.ndarray, starts: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = np.frombuffer(b"".join(contents), np.uint64)
@@ -113,13 +112,12 @@ def remove_repeated_passages(documents: DataFrame, passage: int = PASSAGE, doc_i
 
     A word goes when it lies in a run of ``passage`` words that also occurs in a document of a
     smaller id; all runs are judged on the texts as given. Documents with a null id or text
-    lose nothing, and rows that repeat an id count as one document.
+    lose nothing. Rows that repeat an id count as one document, so none loses text to another.
     """
     given = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     spans = repeated_passages(given.where("doc_id IS NOT NULL AND text IS NOT NULL"), passage)
-    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = documents.drop("passages").join(spans, F.col(f"`{doc_id}`") == F.col("_doc"), "left")
-    return joined.withColumn("passages", kept_words(F.col(f"`{text}`"), F.col("_spans"), passage)).drop("_doc", "_spans")
+    joined = with_spans(documents.drop("passages"), spans, doc_id, text)
+    return joined.withColumn("passages", kept_words(F.col(f"`{text}`"), F.col("_spans"), passage)).drop("_spans")
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actiscope.llm.text import column_pieces, gram_hashes, window_min
@@ -143,60 +143,86 @@ def covered_spans(
     shares: int,
     within: bool,
 ) -> DataFrame:
-    """``doc_id, spans``: runs of windows (``start, n``) that an earlier equal window makes redundant.
+    """``doc_id, version, spans``: runs of windows (``start, n``) that an earlier equal window makes redundant.
 
-    Earlier is what a document of a smaller id has and, if ``within``, what comes before in the same one.
+    Earlier is what a document of a smaller id has and, if ``within``, what starts before in the same one.
+    Rows that repeat an id and its text are compared once. The version tells different texts of one id apart.
 
     ``describe`` gives, for a batch of documents with their anchors, the runs to compare:
-    document, start, number of windows, anchor and content. ``repeated`` compares the runs
+    row in the batch, start, number of windows, anchor and content. ``repeated`` compares the runs
     of one task, without those whose whole content comes earlier, and
     returns run number, offset and length of the redundant parts.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for docs, starts, sizes, keys, contents in describe(batch):
-                known = _repeats(docs, starts, contents, within)
+            ids, texts = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+            for rows, starts, sizes, keys, contents in describe(batch):
+                one = _distinct(ids[rows], starts, texts[rows])
+                rows, starts, sizes, keys, contents = rows[one], starts[one], sizes[one], keys[one], [contents[i] for i in one.tolist()]
+                known = _repeats(ids[rows], starts, contents, within)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((keys % np.uint64(shares)).astype(np.int32)), pa.array(docs), pa.array(starts.astype(np.int64)),
+                        pa.array((keys % np.uint64(shares)).astype(np.int32)), pa.array(ids[rows]), pa.array(texts[rows]), pa.array(starts.astype(np.int64)),
                         pa.array(sizes.astype(np.int32)), pa.array([None if k else c for k, c in zip(known, contents, strict=True)], pa.binary()),
                     ],
-                    ["share", "doc_id", "start", "n", "content"],
+                    ["share", "doc_id", "version", "start", "n", "content"],
                 )
 
     def compare(table: pa.Table) -> pa.Table:
-        docs, starts, sizes = (table[c].to_numpy() for c in ("doc_id", "start", "n"))
+        docs, texts, starts, sizes = (table[c].to_numpy() for c in ("doc_id", "version", "start", "n"))
         settled = table["content"].is_null().to_numpy()
-        rows = np.flatnonzero(~settled)
+        one = _distinct(docs, starts, texts, ~settled)
+        rows = one[~settled[one]]
         contents = table["content"].take(pa.array(rows)).to_pylist()
         known = _repeats(docs[rows], starts[rows], contents, within)
         settled[rows[known]] = True
         fresh = rows[~known]
         run, offset, length = repeated(docs[fresh], starts[fresh], [c for c, k in zip(contents, known, strict=True) if not k])
         run = fresh[run]
-        whole = np.flatnonzero(settled)
+        whole = one[settled[one]]
         return pa.table(
             {
                 "doc_id": np.concatenate([docs[whole], docs[run]]),
+                "version": np.concatenate([texts[whole], texts[run]]),
                 "start": np.concatenate([starts[whole], starts[run] + offset]),
                 "n": np.concatenate([sizes[whole], length]).astype(np.int32),
             }
         )
 
-    found = documents.select("doc_id", "text").join(anchors, "doc_id").mapInArrow(
-        send, "share int, doc_id long, start long, n int, content binary"
+    found = documents.select("doc_id", "text", version_of(F.col("text")).alias("version")).join(anchors, "doc_id").mapInArrow(
+        send, "share int, doc_id long, version long, start long, n int, content binary"
     )
-    spans = found.groupBy("share").applyInArrow(compare, "doc_id long, start long, n int")
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = found.groupBy("share").applyInArrow(compare, "doc_id long, version long, start long, n int")
+    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+
+
+def version_of(text: Column) -> Column:
+    """A number that tells the texts of one id apart."""
+    return F.xxhash64(text.cast("string"))
+
+
+def with_spans(documents: DataFrame, spans: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """All documents, with the spans of their own text in ``_spans``."""
+    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
+    same = (F.col(f"`{doc_id}`") == F.col("_doc")) & (version_of(F.col(f"`{text}`")) == F.col("_version"))
+    return documents.join(spans, same, "left").drop("_doc", "_version")
+
+
+def _distinct(docs: np.ndarray, starts: np.ndarray, texts: np.ndarray, *prefer: np.ndarray) -> np.ndarray:
+    """Numbers of the runs in the order of the corpus, one for each place in a text."""
+    order = np.lexsort((*prefer, texts, starts, docs))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(x[order]) != 0 for x in (docs, starts, texts)], axis=0)
+    return order[new]
 
 
 def _repeats(docs: np.ndarray, starts: np.ndarray, contents: list[bytes], within: bool) -> np.ndarray:
-    """Which runs repeat the content of an earlier run."""
+    """Which runs, given in the order of the corpus, repeat the content of an earlier run."""
     first, known = {}, np.zeros(len(docs), bool)
-    for i in np.lexsort((starts, docs)).tolist():
-        one = first.setdefault(contents[i], i)
-        known[i] = docs[i] != docs[one] or (within and i != one)
+    for i, content in enumerate(contents):
+        one = first.setdefault(content, i)
+        known[i] = docs[i] != docs[one] or (within and starts[i] != starts[one])
     return known
 
 

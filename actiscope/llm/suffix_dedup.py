@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actiscope.llm.recurrence import Units, Windows, covered_spans, covered_units, recurring_anchors, shares_of
+from actiscope.llm.recurrence import Units, Windows, covered_spans, covered_units, recurring_anchors, shares_of, with_spans
 from actiscope.llm.text import Texts, byte_values, column_pieces
 
 #: Bytes of an anchor, and of a string long enough to be removed.
@@ -67,15 +67,13 @@ def _dense(numbers: np.ndarray) -> np.ndarray:
 
 
 def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
-    """``doc_id, spans``: starts of ``length``-byte strings that also start earlier in the corpus."""
+    """``doc_id, version, spans``: starts of ``length``-byte strings that also start earlier in the corpus."""
     shares = shares_of(documents)
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
-        at, ids = 0, batch["doc_id"].to_numpy()
+        at = 0
         for part in column_pieces(batch["text"], 1 << 20):
             texts, anchors = Texts(part), batch["anchors"].slice(at, len(part))
-            owners = ids[at : at + len(part)]
-            at += len(part)
             windows = _windows(texts, length)
             known = np.unique(anchors.flatten().to_numpy().view(np.uint64))
             places = np.minimum(np.searchsorted(known, windows.anchors), len(known) - 1)
@@ -83,7 +81,8 @@ def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
             text = np.searchsorted(texts.offsets, starts, "right") - 1
             data = texts.data.tobytes()
             contents = [data[a : a + n + length - 1] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
-            yield owners[text], starts - texts.offsets[text], sizes, windows.anchors[starts], contents
+            yield at + text, starts - texts.offsets[text], sizes, windows.anchors[starts], contents
+            at += len(part)
 
     def repeated(docs: np.ndarray, starts: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, contents), np.int64, len(contents)) - length + 1
@@ -94,8 +93,12 @@ def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
         begins = np.cumsum(sizes + length - 1) - (sizes + length - 1)
         same = equal_strings(np.frombuffer(b"".join(contents), np.uint8), begins[run] + offset, length)
         order = np.lexsort((starts[run] + offset, docs[run], same))
+        new = np.ones(len(run), bool)
+        new[1:] = same[order[1:]] != same[order[:-1]]
+        # Different texts of one id may have a string at the same place; then none is earlier.
+        first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
         later = np.zeros(len(run), bool)
-        later[order[1:]] = same[order[1:]] == same[order[:-1]]
+        later[order] = (docs[run[order]] != docs[run[first]]) | ((starts[run] + offset)[order] != (starts[run] + offset)[first])
         # Neighbouring redundant windows of a run are told as one.
         begin = later.copy()
         begin[1:] &= ~(later[:-1] & (run[1:] == run[:-1]))
@@ -135,13 +138,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING, doc_id:
     A byte goes when a string of ``length`` bytes that covers it also starts earlier: in a
     document of a smaller id, or before in the same one. Strings are judged on the texts as
     given and do not cross documents. What is kept may end within a character, so it is
-    binary. Documents with a null id or text lose nothing.
+    binary. Documents with a null id or text lose nothing, and a repeated row is not earlier
+    than its equals: all keep the same bytes.
     """
     given = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     spans = repeated_strings(given.where("doc_id IS NOT NULL AND text IS NOT NULL"), length)
-    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = documents.drop("strings").join(spans, F.col(f"`{doc_id}`") == F.col("_doc"), "left")
-    return joined.withColumn("strings", kept_bytes(F.col(f"`{text}`"), F.col("_spans"), length)).drop("_doc", "_spans")
+    joined = with_spans(documents.drop("strings"), spans, doc_id, text)
+    return joined.withColumn("strings", kept_bytes(F.col(f"`{text}`"), F.col("_spans"), length)).drop("_spans")
 
 
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

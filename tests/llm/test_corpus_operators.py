@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from actiscope.llm import html_text, ngram_join, packing, phrase_dedup, quality, suffix_dedup, top_k, toxicity, url_filter
 from actiscope.llm.decontamination import benchmark_leaks
 
@@ -108,6 +109,21 @@ def test_a_passage_held_twice_by_one_document_stays(spark):
         assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 0, 3: 400}
 
 
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(7)
+    text, other = sentence(rng, 120), sentence(rng, 120)
+    rows = [(1, text), (1, text), (2, text), (2, other), (2, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted((i, "" if (i, t) == (2, text) else t) for i, t in rows)
+    for parts in (1, 5):
+        dealt = docs.repartition(parts)
+        passages = phrase_dedup.remove_repeated_passages(dealt).select("doc_id", "passages.kept")
+        strings = suffix_dedup.remove_repeated_strings(dealt).select("doc_id", F.col("strings.kept").cast("string"))
+        assert sorted(map(tuple, passages.collect())) == sorted(map(tuple, strings.collect())) == want
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.where(F.col("text") == text), "")
+    assert [tuple(r) for r in kept.collect()] == [(1, text)]
+
+
 def test_packing_loses_no_token(documents, texts):
     from tokenizers import Tokenizer
 
