@@ -4,13 +4,14 @@ The parser's events cut a page into lines, one for each block of text. A line's
 is its text length over the tags met in it: high in an article, low in link lists.
 The ratios are smoothed with a Gaussian, so that a short paragraph between long ones
 counts as content, and lines above the page's deviation form the content cluster. The
-element that holds the cluster is the content region, and all of its text is kept but
+element that holds all of the cluster is the content region, and all of its text is kept but
 for parts that are marked as something else, such as menus, adverts and comments.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -36,6 +37,8 @@ BLOCKS = APART | frozenset(
     " blockquote pre figure figcaption address hr fieldset details summary hgroup center".split()
 )
 ARTICLES = frozenset(("article", "main"))
+#: Elements that can hold a whole article, unlike a paragraph, a heading or a list.
+CONTAINERS = frozenset("html body section div td center".split())
 #: Elements without an end tag, and elements that are never taken for boilerplate by name.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 WHOLE = frozenset(("html", "body", "article", "main"))
@@ -51,6 +54,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # name, number, marked apart
         self.articles: set[int] = set()
+        self.containers: set[int] = set()
         self.parts: list[str] = []
         self.tags = self.number = 0
 
@@ -82,6 +86,8 @@ class _Lines(HTMLParser):
             self.open.append((tag, self.number, apart))
             if tag in ARTICLES:
                 self.articles.add(self.number)
+            elif tag in CONTAINERS:
+                self.containers.add(self.number)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,15 +133,13 @@ def main_text(page: str | None) -> str:
     content = [not line[2] and ratio >= ratios.std() for line, ratio in zip(lines, ratios, strict=True)]
     if not any(content):
         content = [not line[2] for line in lines]
-    # The region: outermost articles that hold content, else the innermost element with most of it.
-    held: dict[int, int] = {}
-    for (text, _, _, within), chosen in zip(lines, content, strict=True):
-        for element in within if chosen else ():
-            held[element] = held.get(element, 0) + len(text)
-    region = {e for e in held if e in parser.articles}
+    # The region: articles that hold content, else the innermost container of all content. An
+    # element with a single line is a paragraph, whatever its name.
+    held = [set(line[3]) for line, chosen in zip(lines, content, strict=True) if chosen]
+    region = parser.articles & set().union(*held)
     if not region:
-        half = 0.5 * sum(len(line[0]) for line, chosen in zip(lines, content, strict=True) if chosen)
-        region = {max((e for e, size in held.items() if size > half), default=0)}
+        sizes = Counter(e for _, _, apart, within in lines if not apart for e in within)
+        region = {max((e for e in parser.containers.intersection(*held) if sizes[e] > 1), default=0)}
     return "\n".join(
         text for text, _, apart, within in lines if not apart and (region == {0} or not region.isdisjoint(within))
     )

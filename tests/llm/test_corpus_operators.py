@@ -196,6 +196,19 @@ def test_main_text_of_pages():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<nav>x</nav>")] == [""] * 4
 
 
+def test_main_text_of_pages_without_an_article():
+    long, short = "Several words of a long paragraph. " * 6, "Fewer words of another paragraph. " * 4
+    lines = ["Title", long.strip(), short.strip()]
+    menu = "<ul class=menu><li><a>Home</a></ul>"
+    for page in (
+        f"{menu}<div><h1>Title</h1><p>{long}</p><p>{short}</p></div>",
+        f"<div>{menu}<div><div>Title</div><div>{long}</div><div>{short}</div></div></div>",
+        f"{menu}<section><h2>Title</h2><p>{long}</p></section><section><p>{short}</p></section>",
+        f"<div><div>Title</div><div><div>{long}</div></div></div><div>{short}</div>",
+    ):
+        assert html_text.main_text(page).split("\n") == lines
+
+
 def test_top_k_is_exact(spark):
     rng = np.random.default_rng(2)
     vectors = {i: [float(x) for x in rng.normal(size=40)] for i in range(120)} | {200: None, 201: [None] * 40, 202: [float("nan")] * 40}
