@@ -22,7 +22,7 @@ from actiscope.llm.text import Texts, Words, column_pieces
 WORD_BITS, BINS, RANK = 16, 16, 4
 #: Most labelled texts that a model is trained on, chosen by a hash of their id.
 SAMPLE = 6000
-_STATISTICS = 12
+_STATISTICS = 13
 N_FEATURES = (1 << WORD_BITS) + _STATISTICS * BINS
 
 
@@ -67,7 +67,8 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             most / n_words * 2,
             _share(again, first) * 2,
             _share(lone, first) * 2,
-            _share(tail, first) + mean_size / 1e9,
+            _share(tail, first),
+            mean_size / 16,
         ],
         axis=1,
     )

@@ -238,6 +238,13 @@ def test_classifiers_on_held_out_texts():
     assert ((trained.probabilities(present) > 0.5) == labels).mean() > 0.98
 
 
+def test_word_length_tells_texts_apart():
+    short, long = (
+        {int(x) for x in quality.features(pa.array([" ".join(c * n for c in "abcdefghij")]))[0] if x >= 1 << quality.WORD_BITS} for n in (9, 10)
+    )
+    assert len(short - long) == len(long - short) == 1
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.link_texts(empty).count() == phrase_dedup.remove_repeated_passages(empty).count() == 0
