@@ -23,6 +23,8 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 _IS_LETTER = np.ones(256, dtype=bool)
 _IS_LETTER[:128] = [chr(c).isalpha() for c in range(128)]
+_IS_TERM = np.ones(256, dtype=bool)
+_IS_TERM[:128] = [chr(c).isalnum() for c in range(128)]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -108,12 +110,13 @@ class Words:
     """The words of several texts: their byte spans, hashes and the slice that each text has.
 
     ``first[i]:first[i + 1]`` are the words of text ``i``. With ``letters``, only ASCII
-    letters and all other alphabets belong to words, so punctuation is left out.
+    letters and all other alphabets belong to words, so punctuation is left out; with
+    ``terms``, so do ASCII digits.
     """
 
-    def __init__(self, texts: Texts, lower: bool = False, letters: bool = False):
+    def __init__(self, texts: Texts, lower: bool = False, letters: bool = False, terms: bool = False):
         data = _LOWER[texts.data] if lower else texts.data
-        inside = (_IS_LETTER if letters else _IS_WORD)[data]
+        inside = (_IS_TERM if terms else _IS_LETTER if letters else _IS_WORD)[data]
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
