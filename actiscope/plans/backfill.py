@@ -11,8 +11,9 @@ are written last, with no next month to be retained in.
 Every write replaces one month's partition (dynamic partition overwrite), and a
 month is recorded as finished only after its writes, so a restarted run redoes
 at most the step it was in and no month is lost, doubled or changed. With each
-finished month the number of log rows up to its end is recorded. A later run resumes
-at the first month where the log has grown, as who is new depends on all earlier months.
+finished month a fingerprint of the log up to its end is recorded. A later run resumes at
+the first month where rows were added, removed or edited, as who is new depends on all
+earlier months.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from actiscope.functions.months import month_index, month_start_of, year_month_of
 from actiscope.operators import engagement
+from actiscope.operators.fingerprint import FINGERPRINT, Fingerprint, added, fingerprints
 from actiscope.operators.joins import materialize
 from actiscope.plans.feed_jobs import SUMMARY_TABLE, source_store
 from actiscope.sources.schemas import MONTHLY_SUMMARY
@@ -52,15 +54,15 @@ class MonthlyBackfill:
     def _write(self, df: DataFrame, name: str, month: int) -> None:
         self.state.save(df.withColumn("month", F.lit(month)), name, partition_by=["month"])
 
-    def months(self) -> dict[int, int]:
-        """The log's calendar months, oldest first, and the rows up to the end of each (one row per month reaches the Spark driver)."""
-        keys = self.log.select(month_index(F.col("activity_timestamp")).alias("m")).where(F.col("m").isNotNull())
-        counts = sorted((r["m"], r["count"]) for r in keys.groupBy("m").count().collect())
-        return dict(zip((m for m, _ in counts), accumulate(n for _, n in counts), strict=True))
+    def months(self) -> dict[int, Fingerprint]:
+        """The log's calendar months, oldest first, and a fingerprint of the log up to the end of each (one row per month reaches the Spark driver)."""
+        rows = self.log.withColumn("month", month_index(F.col("activity_timestamp"))).where(F.col("month").isNotNull())
+        marks = sorted(tuple(r) for r in fingerprints(_hashable(rows), "month").collect())
+        return dict(zip((m for m, *_ in marks), accumulate((tuple(mark) for _, *mark in marks), added), strict=True))
 
-    def finished(self) -> dict[int, int]:
-        """Finished months and how many rows the log had up to the end of each."""
-        return {r["month"]: r["log_rows"] for r in self._read(DONE, "log_rows bigint, month int").collect()}
+    def finished(self) -> dict[int, Fingerprint]:
+        """Finished months and the fingerprint that the log had up to the end of each."""
+        return {r["month"]: (r["rows"], r["low"], r["high"]) for r in self._read(DONE, f"{FINGERPRINT}, month int").collect()}
 
     def _rows_of(self, m: int) -> DataFrame:
         start = month_start_of(F.lit(m)).cast("timestamp_ntz")
@@ -100,8 +102,8 @@ class MonthlyBackfill:
     def _cohort(self, month: int) -> DataFrame:
         return self._read(COHORTS, "user_id string, month int").where(F.col("month") == month)
 
-    def step(self, months: list[int], i: int, log_rows: int) -> None:
-        """Process month ``months[i]``, to whose end the log has ``log_rows`` rows, and finalise the month before it."""
+    def step(self, months: list[int], i: int, mark: Fingerprint) -> None:
+        """Process month ``months[i]``, to whose end the log has the fingerprint ``mark``, and finalise the month before it."""
         m = months[i]
         rows = self._rows_of(m)
         self._write(self._month_stats(rows), STATS, m)
@@ -112,7 +114,7 @@ class MonthlyBackfill:
         if i > 0:
             p = months[i - 1]
             self._finalise(p, self._cohort(p), active if m == p + 1 else None)
-        self._write(self.spark.createDataFrame([(log_rows,)], "log_rows bigint"), DONE, m)
+        self._write(self.spark.createDataFrame([mark], FINGERPRINT), DONE, m)
 
     def finish(self, months: list[int]) -> None:
         """Write the newest month's row and the NULL month's row."""
@@ -126,13 +128,13 @@ class MonthlyBackfill:
 
     def run(self, stop_after: int | None = None) -> None:
         """Process every unfinished month in order; ``stop_after`` stops after that many steps."""
-        rows, done = self.months(), self.finished()
-        months = list(rows)
-        kept = next((i for i, m in enumerate(months) if done.get(m) != rows[m]), len(months))
+        marks, done = self.months(), self.finished()
+        months = list(marks)
+        kept = next((i for i, m in enumerate(months) if done.get(m) != marks[m]), len(months))
         for steps, i in enumerate(range(kept, len(months))):
             if stop_after is not None and steps >= stop_after:
                 return
-            self.step(months, i, rows[months[i]])
+            self.step(months, i, marks[months[i]])
         self.finish(months)
 
     def report(self) -> DataFrame:
@@ -145,6 +147,11 @@ class MonthlyBackfill:
         )
 
 
+def _hashable(log: DataFrame) -> DataFrame:
+    """Parsed details as text again, as Spark hashes no VARIANT."""
+    return log.withColumns({name: F.to_json(name) for name, kind in log.dtypes if kind == "variant"})
+
+
 def backfill_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the stored monthly report over the whole log, one month at a time, from where the last call ended."""
     job = MonthlyBackfill(read_table(spark, tables_dir, "activity_log"), state_folder(spark, "backfill", tables_dir))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiscope.operators.anomalies import detect_anomalies
-from actiscope.plans.feed_jobs import feed_events
+from actiscope.plans.feed_jobs import parsed_events
 from actiscope.plans.publish import publish_findings
 from actiscope.sources.schemas import FINDINGS
-from actiscope.sources.tables import TableStore, read_stored_columns, state_folder
+from actiscope.sources.tables import TableStore, read_stored_columns, read_table, state_folder
 
 MONTHLY_SCANS = [dt.date(2024, month, 1) for month in range(2, 8)]
 EVENTS_TABLE = "ingested_events"
@@ -81,5 +81,5 @@ def anomaly_scan_ingested_events(
     """Store the feed's accepted events in ``database`` and scan them there before reports use them."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     store = TableStore(spark, state_folder(spark, f"events-{database}", tables_dir), database)
-    store.save(feed_events(spark, tables_dir), EVENTS_TABLE)
+    store.save(parsed_events(read_table(spark, tables_dir, "activity_feed")), EVENTS_TABLE)
     return scan_stored_table(store, EVENTS_TABLE, "activity_timestamp", as_of, run_ts)[0]

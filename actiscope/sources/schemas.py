@@ -111,6 +111,7 @@ SCAN_REQUESTS = T.StructType(
 TABLE_SCHEMAS = {
     "activity_log": RAW_ACTIVITY_LOG,
     "activity_feed": ACTIVITY_FEED,
+    "activity_feed_resend": ACTIVITY_FEED,
     "users": USERS,
     "products": PRODUCTS,
     "device_pings": DEVICE_PINGS,

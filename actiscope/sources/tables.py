@@ -79,8 +79,15 @@ class TableStore:
         return _join(self.root, name.lower())
 
     def exists(self, name: str) -> bool:
-        """True when the table has been written (its commit marker is present)."""
-        return self.folder_exists(self.path(name) + "/_SUCCESS")
+        """True when the table has been written: it has its commit marker, or a partition.
+
+        Overwriting partitions leaves no marker, and moves them to their place only when all are written.
+        """
+        if not self.folder_exists(self.path(name)):
+            return False
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        return any(f.getPath().getName() == "_SUCCESS" or "=" in f.getPath().getName() for f in files)
 
     def full_name(self, name: str) -> str:
         """The table's name in the session catalog, with its database."""
