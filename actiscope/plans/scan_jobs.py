@@ -79,7 +79,7 @@ def scan_many(tables: dict[str, DataFrame], scans: DataFrame) -> DataFrame:
     for table, ts in pairs:
         df = tables[table]
         mine = scans.where((F.col("table_name") == table) & (F.col("datetime_column") == ts)).select("scan_id", "as_of")
-        base = A.detect_anomalies_without_dates(df, ts).withColumn("_tbl", F.lit(table))
+        base = A.detect_anomalies(df, ts, dates=False).withColumn("_tbl", F.lit(table))
         keyed = mine.withColumn("_tbl", F.lit(table))
         parts.append(base.join(F.broadcast(keyed.select("_tbl", "scan_id")), "_tbl").select("scan_id", *FINDING_COLUMNS))
         dates = date_range_by_as_of(df, ts, mine.select("as_of").distinct())
