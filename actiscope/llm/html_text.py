@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,10 +43,26 @@ CONTAINERS = frozenset("html body section div td center".split())
 #: Elements without an end tag, and elements that are never taken for boilerplate by name.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 WHOLE = frozenset(("html", "body", "article", "main"))
+#: Elements that end open ones of some kinds, as their end tags may be left out, and what limits that.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th"}) | {"option": {"option"}}
+LISTS = frozenset("ul ol menu dl table select".split())
+#: Words that say what a marked part looks like, not what it is.
+SHAPES = frozenset(
+    "box bar block container wrapper wrap inner outer content section area group list item items links link button buttons icons"
+    " top bottom left right main site page global primary secondary widget block form panel row col text title heading".split()
+)
 #: Standard deviation of the smoothing, in lines.
 SMOOTHING = 1.5
 
 
+@lru_cache(1 << 14)
+def _named_apart(name: str) -> bool:
+    """Whether a class, id or role means a part beside the article: ``share-buttons`` does, ``price-alert`` doesn't."""
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & APART_NAMES) and words <= APART_NAMES | SHAPES
+
+
 class _Lines(HTMLParser):
     """Collects ``(text, tags, marked apart, enclosing elements)`` for each block of text."""
 
@@ -70,6 +87,11 @@ class _Lines(HTMLParser):
             self._end_line()
             if self.open and self.open[-1][0] == "p":  # a block ends an open paragraph
                 self.open.pop()
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] in LISTS:
+                    break
+                if self.open[i][0] in ENDS.get(tag, ()):
+                    del self.open[i:]
         elif tag == "br":
             self.parts.append(" ")
         self.tags += 1
@@ -79,8 +101,7 @@ class _Lines(HTMLParser):
         if attrs and not apart and tag not in WHOLE:
             known = dict(attrs)
             names = " ".join(known.get(x) or "" for x in ("class", "id", "role")).lower()
-            hidden = "hidden" in known or known.get("aria-hidden") == "true"
-            apart = hidden or not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            apart = "hidden" in known or known.get("aria-hidden") == "true" or any(map(_named_apart, names.split()))
         if apart or tag in BLOCKS:
             self.number += 1
             self.open.append((tag, self.number, apart))

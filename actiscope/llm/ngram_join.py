@@ -72,6 +72,8 @@ class Signatures:
 
     def __init__(self, percent: int):
         self.percent = percent
+        if not 0 < percent < 100:  # equal sets are one from the start, so at 100 there is nothing to join
+            raise ValueError("percent must lie between 0 and 100, both excluded")
         size = 2
         # Eight bytes for each entry, and twice the text of a set that is to be compared.
         while 8 * self.subsets(size) <= 8 * self.slices(self.kind(size)) + 2 * 6 * size:

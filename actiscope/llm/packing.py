@@ -27,8 +27,9 @@ from actiscope.llm.text import Texts, column_pieces, ragged
 HASHED, DIMENSIONS, BITS = 512, 3, 20
 #: Distinct words whose tokens a task remembers at a time.
 REMEMBERED = 1 << 20
-#: Words that the tokenizer gets at a time.
+#: Words that the tokenizer gets at a time, and the signs of which one stands between them.
 ENCODED_TOGETHER = 1 << 12
+SIGNS = "^~|`"
 
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
@@ -46,22 +47,35 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        signs = ((sign, self._ids([sign])[0]) for sign in SIGNS)
+        self.sign, self.sign_id = next(((sign, ids[0]) for sign, ids in signs if len(ids) == 1), ("", -1))
         self._forget()
 
     def _forget(self) -> None:
         self.number: defaultdict[bytes, int] = defaultdict(count().__next__)  # numbers new words as they come
         self.ids, self.sizes, self.used = np.zeros(1 << 16, self.dtype), np.zeros(1 << 16, np.int64), 0
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, and how many each has.
+
+        One text of all words, with a sign between them, is encoded much faster than each by
+        itself. If a word holds the sign too, the signs don't add up, and the words are encoded singly.
+        """
+        if self.sign:
+            ids = np.array(self._ids([f" {self.sign} ".join(words)])[0], self.dtype)
+            ends = np.append(np.flatnonzero(ids == self.sign_id), len(ids))
+            if len(ends) == len(words):
+                return ids[ids != self.sign_id], np.diff(ends, prepend=-1) - 1
+        found = self._ids(words)
+        return np.array([i for ids in found for i in ids], self.dtype), np.array([len(ids) for ids in found])
+
     def _learn(self, words: list[bytes]) -> None:
         """Store the ids of the words numbered last."""
-        flat: list[int] = []
-        sizes: list[int] = []
-        for i in range(0, len(words), ENCODED_TOGETHER):
-            some = [w.decode("utf-8", "replace") for w in words[i : i + ENCODED_TOGETHER]]
-            for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids = found.ids
-                flat += ids
-                sizes.append(len(ids))
+        parts = [words[i : i + ENCODED_TOGETHER] for i in range(0, len(words), ENCODED_TOGETHER)]
+        flat, sizes = map(np.concatenate, zip(*(self._encode_words([w.decode("utf-8", "replace") for w in part]) for part in parts), strict=True))
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self.number) > len(self.sizes):

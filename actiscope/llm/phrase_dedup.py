@@ -50,7 +50,7 @@ def locate_phrases(words: Words, size: int, phrases: np.ndarray) -> np.ndarray:
 
 
 def repeated_passages(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
-    """``doc_id, version, spans``: runs of ``passage``-word windows that a document with a smaller id also has."""
+    """``doc_id, spans``: runs of ``passage``-word windows that a document with a smaller id also has."""
     shares = shares_of(documents)
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -115,7 +115,7 @@ def remove_repeated_passages(documents: DataFrame, passage: int = PASSAGE, doc_i
     lose nothing. Rows that repeat an id count as one document, so none loses text to another.
     """
     given = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    spans = repeated_passages(given.where("doc_id IS NOT NULL AND text IS NOT NULL"), passage)
+    spans = repeated_passages(given, passage)
     joined = with_spans(documents.drop("passages"), spans, doc_id, text)
     return joined.withColumn("passages", kept_words(F.col(f"`{text}`"), F.col("_spans"), passage)).drop("_spans")
 

@@ -130,7 +130,7 @@ def recurring_anchors(documents: DataFrame, windows_of: Callable[[pa.Array], Win
         owners, starts = np.unique(docs[order], return_index=True)
         return pa.table({"doc_id": owners, "keys": _lists(keys[order], starts)})
 
-    sent = documents.select("doc_id", "text").mapInArrow(choose, schema)
+    sent = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(choose, schema)
     found = sent.groupBy("share").applyInArrow(compare, "doc_id long, keys array<long>")
     return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("anchors"))
 
@@ -143,7 +143,7 @@ def covered_spans(
     shares: int,
     within: bool,
 ) -> DataFrame:
-    """``doc_id, version, spans``: runs of windows (``start, n``) that an earlier equal window makes redundant.
+    """``doc_id, spans``: runs of windows (``version, start, n``) that an earlier equal window makes redundant.
 
     Earlier is what a document of a smaller id has and, if ``within``, what starts before in the same one.
     Rows that repeat an id and its text are compared once. The version tells different texts of one id apart.
@@ -190,11 +190,24 @@ def covered_spans(
             }
         )
 
-    found = documents.select("doc_id", "text", version_of(F.col("text")).alias("version")).join(anchors, "doc_id").mapInArrow(
+    asked = _dealt(documents, "doc_id").join(anchors.select(F.col("doc_id").alias("_doc"), "anchors"), F.col(_KEY) == F.col("_doc"))
+    found = asked.select("doc_id", "text", version_of(F.col("text")).alias("version"), "anchors").mapInArrow(
         send, "share int, doc_id long, version long, start long, n int, content binary"
     )
     spans = found.groupBy("share").applyInArrow(compare, "doc_id long, version long, start long, n int")
-    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "n")).alias("spans"))
+
+
+_KEY = "_key"
+
+
+def _dealt(documents: DataFrame, doc_id: str) -> DataFrame:
+    """Documents with a key that is never null.
+
+    Both joins of the texts go by it alone. Without a filter for null keys on one side, Spark
+    sees that they need the same rows in the same places, and shuffles the texts once.
+    """
+    return documents.withColumn(_KEY, F.coalesce(F.col(f"`{doc_id}`"), F.lit(-(2**63))))
 
 
 def version_of(text: Column) -> Column:
@@ -203,10 +216,11 @@ def version_of(text: Column) -> Column:
 
 
 def with_spans(documents: DataFrame, spans: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """All documents, with the spans of their own text in ``_spans``."""
-    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
-    same = (F.col(f"`{doc_id}`") == F.col("_doc")) & (version_of(F.col(f"`{text}`")) == F.col("_version"))
-    return documents.join(spans, same, "left").drop("_doc", "_version")
+    """All documents, with the spans of their own text in ``_spans``, or null."""
+    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_all"))
+    own = F.filter("_all", lambda span: span["version"] == version_of(F.col(f"`{text}`")))
+    joined = _dealt(documents, doc_id).join(spans, F.col(_KEY) == F.col("_doc"), "left")
+    return joined.withColumn("_spans", F.when(F.size(own) > 0, own)).drop("_doc", "_all", _KEY)
 
 
 def _distinct(docs: np.ndarray, starts: np.ndarray, texts: np.ndarray, *prefer: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def _dense(numbers: np.ndarray) -> np.ndarray:
 
 
 def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
-    """``doc_id, version, spans``: starts of ``length``-byte strings that also start earlier in the corpus."""
+    """``doc_id, spans``: starts of ``length``-byte strings that also start earlier in the corpus."""
     shares = shares_of(documents)
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -142,7 +142,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING, doc_id:
     than its equals: all keep the same bytes.
     """
     given = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    spans = repeated_strings(given.where("doc_id IS NOT NULL AND text IS NOT NULL"), length)
+    spans = repeated_strings(given, length)
     joined = with_spans(documents.drop("strings"), spans, doc_id, text)
     return joined.withColumn("strings", kept_bytes(F.col(f"`{text}`"), F.col("_spans"), length)).drop("_spans")
 

@@ -76,12 +76,12 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that each part holds about ``limit`` bytes of text, or one row."""
+    """Cut a batch between rows so that each part holds about ``limit`` bytes of text, or one row, and under 65,536 rows."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(sizes, done + limit, "right")))
+        end = min(at + 0xFFFF, max(at + 1, int(np.searchsorted(sizes, done + limit, "right"))))
         yield batch.slice(at, end - at)
         at = end
 

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 DIMENSIONS = 16
 #: Rows in a block of queries, and in a block of candidates.
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
-#: Beyond this, sums of products might not be exact in the 53 bits of a double.
-EXACT = 2.0**52
 
 _BLOCK = "side string, block long, ids binary, size int, vectors binary"
 _FOUND = "query_id long, vec_id long, score long"
@@ -82,6 +80,8 @@ def best_in_block(
             if cut < size:
                 until = cuts[c + 1]
                 score = score + queries[cut:until, q] @ vectors[cut:until, alive]
+        # Doubles were exact enough to prune by. The few that are left get their scores in whole numbers.
+        score = (vectors[:, alive].astype(np.int64) * queries[:, q, None].astype(np.int64)).sum(0)
         top = np.argsort(-score, kind="stable")[:k]
         out.append((np.full(len(top), query_id), ids[alive[top]], score[top]))
     return tuple(np.concatenate(x) if out else np.zeros(0) for x in (zip(*out, strict=True) if out else ((), (), ())))

@@ -11,6 +11,7 @@ their inflections.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiscope.llm.quality import SAMPLE, held_out, labelled_sample
+from actiscope.llm.tables import stored
 from actiscope.llm.text import Lookup, Texts, Words, byte_values, column_pieces, gram_hashes, span_hashes, word_hashes
 
 #: Insults and abuse by kind, one voter each.
@@ -104,11 +106,11 @@ class LabelModel:
     say: np.ndarray
 
     def posterior(self, votes: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
-        """Probability that a text with these votes, and perhaps a given label, is toxic."""
+        """Probability that a text with these votes, and perhaps a given label (NaN: none), is toxic."""
         fires = np.log(self.on_toxic / self.on_clean) * self.say
         silence = (votes.sum(1) == 0) * np.log(UNNOTICED)
         if labels is not None:
-            silence = (2 * labels - 1) * np.log(TRUST / (1 - TRUST))
+            silence = np.where(np.isnan(labels), silence, (2 * labels - 1) * np.log(TRUST / (1 - TRUST)))
         logit = np.log(self.prior / (1 - self.prior)) + votes @ fires + silence
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
@@ -206,53 +208,73 @@ def _present(words: Words, known: Lookup, stems: tuple[int, ...]) -> tuple[np.nd
     return np.concatenate([text_of, text_of[often]]), np.concatenate([2 * term, 2 * term[often] + 1]), len(words.counts)
 
 
-def _telling_terms(parts: list[pa.Array], target: np.ndarray, least: int, sure: float) -> np.ndarray:
-    """Hashes of the terms that at least ``least`` texts hold and that go with the target by ``sure`` standard errors.
+def _sample_features(sample: DataFrame, voters: LabelModel, least: int, sure: float) -> tuple[np.ndarray, list]:
+    """The terms to train on, and for each text of ``text, label`` its probability and the features that it has.
 
-    Terms are counted in a table of fixed size by their leading bits, so that the memory
-    needed does not grow with the texts' vocabulary.
+    Only these reach the driver, never a text: terms are counted in Spark, and a text's
+    features are few numbers.
     """
-    held, excess, at, chosen = np.zeros(1 << 22), np.zeros(1 << 22), 0, []
-    slots = lambda hashes: (hashes >> np.uint64(42)).astype(np.int64)
-    for part in parts:
-        words = _letters(part)
-        for _, places, hashes in _terms(words, STEMS):
-            pairs = np.unique(slots(hashes) << 32 | (np.searchsorted(words.first, places, "right") - 1))
-            np.add.at(held, pairs >> 32, 1)
-            np.add.at(excess, pairs >> 32, target[at + (pairs & 0xFFFFFFFF)] - target.mean())
-        at += len(part)
-    telling = (held >= least) & (excess > sure * np.sqrt(np.maximum(1, held)) * max(1e-9, target.std() if at else 0))
-    for part in parts:
-        for _, _, hashes in _terms(_letters(part), STEMS):
-            chosen.append(np.unique(hashes[telling[slots(hashes)]]))
-    return np.unique(np.concatenate(chosen)) if chosen else np.zeros(0, np.uint64)
-
-
-def fit_classifier(texts: pa.Array, labels: np.ndarray, voters: LabelModel, least: int = 5, sure: float = 5.0) -> ToxicityModel:
-    """A logistic regression on the probabilities of the voters and, as one more voter, the given labels (1: toxic).
-
-    Its features are the words and word beginnings that at least ``least`` texts hold and
-    that go with toxic texts by more than ``sure`` standard errors.
+
+    def targets(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray]]:
+        voter, at = _Voters(), 0
+        for part in column_pieces(batch["text"]):
+            words, labels = _letters(part), batch["label"].slice(at, len(part)).cast(pa.float64()).to_numpy(zero_copy_only=False)
+            at += len(part)
+            yield words, voters.posterior(voter.votes(words).astype(float), labels)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, target in targets(batch):
+                found = [(hashes, np.searchsorted(words.first, places, "right") - 1) for _, places, hashes in _terms(words, STEMS)]
+                hashes, text_of = (np.concatenate(x) for x in zip(*found, strict=True))
+                known, term = np.unique(hashes, return_inverse=True)
+                pairs = np.unique(term * len(target) + text_of)
+                term, text_of = pairs // len(target), pairs % len(target)
+                cells = [known.view(np.int64), np.bincount(term, minlength=len(known)), np.bincount(term, target[text_of], len(known))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in cells], ["term", "held", "toxic"])
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([len(target)]), pa.array([target.sum()])], ["term", "held", "toxic"])
+
+    terms = sample.mapInArrow(count, "term long, held long, toxic double").groupBy("term").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
+    terms = stored(terms, "terms")
+    total = terms.where("term IS NULL").first()
+    if total is None:
+        return _Voters().words.keys, []
+    mean = total["toxic"] / total["held"]
+    spread = max(1e-9, float(np.sqrt(mean * (1 - mean))))  # the probabilities are nearly all 0 or 1
+    excess = F.col("toxic") - F.col("held") * F.lit(mean)
+    telling = terms.where(F.col("term").isNotNull() & (F.col("held") >= least) & (excess > F.sqrt("held") * F.lit(sure * spread)))
+    keys = Lookup(np.concatenate([_Voters().words.keys, telling.select("term").toArrow()["term"].to_numpy().view(np.uint64)])).keys
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Lookup(keys)
+        for batch in batches:
+            for words, target in targets(batch):
+                text_of, feature, n = _present(words, known, STEMS)
+                rows = [feature[text_of == i].tolist() for i in range(n)]
+                yield pa.RecordBatch.from_arrays([pa.array(target), pa.array(rows, pa.list_(pa.int32()))], ["target", "features"])
+
+    return keys, sorted(sample.mapInArrow(extract, "target double, features array<int>").collect())
+
+
+def fit_classifier(sample: DataFrame, voters: LabelModel, least: int = 5, sure: float = 5.0) -> ToxicityModel:
+    """A logistic regression on the probabilities that the voters give to the texts of ``text, label``.
+
+    A given label (1: toxic) counts as one more voter that is hardly ever wrong; a null one
+    leaves the say to the others. Features are the words and word beginnings that at least
+    ``least`` texts hold and that go with toxic texts by more than ``sure`` standard errors.
     """
-    voter, parts = _Voters(), list(column_pieces(texts))
-    votes = [voter.votes(_letters(part)).astype(float) for part in parts]
-    target = voters.posterior(np.concatenate(votes), labels) if parts else np.zeros(0)
-    known = Lookup(np.concatenate([voter.words.keys, _telling_terms(parts, target, least, sure)]))
-    present, at = [], 0
-    for part in parts:
-        text_of, feature, n = _present(_letters(part), known, STEMS)
-        present.append((text_of + at, feature))
-        at += n
-    text_of, feature = (np.concatenate(x) for x in zip(*present, strict=True)) if parts else (np.zeros(0, np.int64),) * 2
-    present, n = (text_of, feature, at), at
+    keys, rows = _sample_features(sample, voters, least, sure)
+    target, n = np.array([r["target"] for r in rows]), len(rows)
+    text_of = np.repeat(np.arange(n), [len(r["features"]) for r in rows])
+    feature = np.array([i for r in rows for i in r["features"]], np.int64)
 
     # Words of the lists start from what their list's voter is worth, as the sample may lack them.
-    start = np.zeros(2 * len(known.keys))
+    voter, start = _Voters(), np.zeros(2 * len(keys))
     worth = np.log(voters.on_toxic / voters.on_clean)[voter.kind]
-    start[2 * np.searchsorted(known.keys, voter.words.keys)] = np.clip(worth, LEAST_WORTH, 10)
-    model, seen = ToxicityModel(-5.0, known.keys, start.copy(), STEMS), np.full(len(start) + 1, 1e-6)
+    start[2 * np.searchsorted(keys, voter.words.keys)] = np.clip(worth, LEAST_WORTH, 10)
+    model, seen = ToxicityModel(-5.0, keys, start.copy(), STEMS), np.full(len(start) + 1, 1e-6)
     for _ in range(300 if n else 0):
-        error = model.probabilities(present) - target
+        error = model.probabilities((text_of, feature, n)) - target
         slope = np.bincount(feature, error[text_of], len(start)) + 0.05 * (model.weights - start)
         slope = np.append(slope, error.sum() + 0.05 * (model.base + 5))
         seen += slope**2
@@ -261,12 +283,22 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, voters: LabelModel, leas
     return model
 
 
+def training_sample(documents: DataFrame, labels: DataFrame, label: str, bound: int) -> DataFrame:
+    """``text, label`` of at most ``bound`` labelled documents, and with a null label those of as many others that got a vote.
+
+    Where every voter abstains, nothing is known of a text without a label, so it can't teach.
+    """
+    others = documents.where("doc_id IS NOT NULL").join(labels.select("doc_id"), "doc_id", "left_anti").select("doc_id")
+    chosen = others.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
+    unlabelled = documents.join(F.broadcast(chosen), "doc_id", "left_semi").where(vote_pattern(F.col("text")) != 0)
+    unlabelled = unlabelled.select("text", F.lit(None).cast("int").alias("label"))
+    return labelled_sample(documents, labels, label, bound).unionByName(unlabelled)
+
+
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, label: str = "toxic", bound: int = SAMPLE) -> ToxicityModel:
-    """A model of toxicity from the votes on all documents and at most ``bound`` labelled ones."""
+    """A model of toxicity from the votes on all documents, at most ``bound`` labelled ones and as many others."""
     voters = fit_label_model(documents)
-
-    sample = labelled_sample(documents, labels, label, bound).toPandas()
-    return fit_classifier(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(), voters)
+    return fit_classifier(stored(training_sample(documents, labels, label, bound), "sample"), voters)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

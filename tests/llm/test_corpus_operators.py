@@ -46,6 +46,14 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, spans string, component_id int").repartition(3)
 
 
+def test_many_short_texts_in_one_partition(spark):
+    texts = spark.range(80000, numPartitions=1).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 6), x -> hex(id % 40000 * 7 + x))) AS text")
+    linked = ngram_join.link_texts(texts.union(spark.createDataFrame([(-1, "a b")], texts.schema)).coalesce(1), 3, 90)
+    assert linked.where("component_id = if(doc_id < 0, doc_id, doc_id % 40000)").count() == 80001
+    with pytest.raises(ValueError):
+        ngram_join.link_texts(texts, percent=100)
+
+
 def test_links_equal_those_of_all_pairs(documents, texts):
     sets = {}
     for i, text in texts.items():
@@ -196,6 +204,15 @@ def test_main_text_of_pages():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<nav>x</nav>")] == [""] * 4
 
 
+def test_items_after_an_unclosed_one_are_kept():
+    long = "Several words of a long paragraph of this article, which goes on. " * 3
+    page = (
+        f"<article><p>{long}</p><ul><li class=share>Share<li>One<li>Two</ul><table><tr><td class=ad>Buy<td>Three<tr><td>Four</table>"
+        f"<dl><dt>Five<dd class=promo>Buy<dd>Six</dl><div class='price-alert'>Seven</div><div class='share-buttons'>Share</div></article>"
+    )
+    assert html_text.main_text(page).split("\n") == [long.strip(), *"One Two Three Four Five Six Seven".split()]
+
+
 def test_main_text_of_pages_without_an_article():
     long, short = "Several words of a long paragraph. " * 6, "Fewer words of another paragraph. " * 4
     lines = ["Title", long.strip(), short.strip()]
@@ -222,7 +239,13 @@ def test_top_k_is_exact(spark):
     assert {tuple(r) for r in top_k.exact_top_k(table, F.col("vec_id") % 50 == 0).collect()} == want
 
 
-def test_classifiers_on_held_out_texts():
+def test_large_components_are_multiplied_exactly(spark):
+    table = spark.createDataFrame([(i, [500000.00390625, x]) for i, x in ((50, 1 / 256), (51, 1 / 256), (52, 2 / 256))], "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in top_k.exact_top_k(table, F.col("vec_id") % 50 == 0).collect()]
+    assert found == [(50, 1, 52, 128000001**2 + 2), (50, 2, 51, 128000001**2 + 1)]
+
+
+def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(3)
     good, bad = ([maker(sentence(rng, rng.randrange(5, 90))) for _ in range(150)] for maker in (str, lambda t: t.replace(" ", " | ")))
     both, labels = pa.array(good + bad), np.repeat([1, 0], 150)
@@ -233,7 +256,8 @@ def test_classifiers_on_held_out_texts():
     both = pa.array([insult(t) for t in good] + [t + " " + t for t in good])
     votes = toxicity._Voters().votes(toxicity._letters(both)).astype(float)
     voters = toxicity.LabelModel.fit(votes, np.ones(300))
-    trained = toxicity.fit_classifier(both.take(pa.array(range(0, 300, 2))), labels[::2], voters)
+    sample = spark.createDataFrame([(t, int(v)) for t, v in zip(both.to_pylist()[::2], labels[::2])], "text string, label int")
+    trained = toxicity.fit_classifier(sample, voters)
     present = toxicity._present(toxicity._letters(both), toxicity.Lookup(trained.keys), trained.stems)
     assert ((trained.probabilities(present) > 0.5) == labels).mean() > 0.98
 
