@@ -10,6 +10,7 @@ into full sequences; only the last one of a share can be short.
 from __future__ import annotations
 
 import os
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, islice
@@ -47,6 +48,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Where the tokenizer puts A-Z in lower case anyway, words that differ in it are one.
+        upper, normalizer = string.ascii_uppercase, self.tokenizer.normalizer
+        self.one_case = normalizer is not None and normalizer.normalize_str(upper) == upper.lower()
         signs = ((sign, self._ids([sign])[0]) for sign in SIGNS)
         self.sign, self.sign_id = next(((sign, ids[0]) for sign, ids in signs if len(ids) == 1), ("", -1))
         self._forget()
@@ -90,6 +94,7 @@ class WordTokenizer:
             self._forget()
         read = Texts(texts)
         data = read.data.tobytes()
+        data = data.lower() if self.one_case else data
         words: list[bytes] = []
         ends = np.zeros(len(read.offsets) - 1, np.int64)
         for i, (a, b) in enumerate(zip(read.offsets[:-1], read.offsets[1:], strict=True)):

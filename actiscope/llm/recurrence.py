@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from actiscope.llm.text import column_pieces, gram_hashes, window_min
 
 #: Text for which one task compares anchors or windows.
-SHARE_BYTES = 32 << 20
+SHARE_BYTES = 12 << 20
 
 
 @dataclass

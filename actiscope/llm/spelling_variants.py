@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from actiscope.llm.tables import stored
 
-#: Distinct words that a task counts before it hands them on, and states that it keeps.
-COUNTED, STATES = 1 << 20, 1 << 20
+#: Distinct words that a task counts before it hands them on, and states and pairs of states that it keeps.
+COUNTED, STATES = 1 << 19, 1 << 17
 #: Letters of the longest stretch, and words that may start from one state.
 STRETCH, TOGETHER = 16, 1 << 14
 _END = "\n"
@@ -132,7 +132,7 @@ def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = {stretch: (n, -number, shorter) for _, stretch, number, n, shorter in group}
         if len(words) < 2:
             continue
-        if len(acceptor.edges) > STATES:
+        if len(acceptor.edges) + len(acceptor.shared) > STATES:
             acceptor = Acceptor()
         met: dict[str, list[str]] = {}
         for u, v in acceptor.near(acceptor.state(sorted(words))):
