@@ -98,17 +98,17 @@ class CellCheck:
     check_type: str
 
 
-def cell_findings(df: DataFrame, ts: str, checks: list[CellCheck]) -> DataFrame:
-    """The findings of all checks, from one pass over the table."""
+def cell_findings(df: DataFrame, ts: str, checks: list[CellCheck], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The findings of all checks, from one pass over the table, beside the columns to ``keep``."""
     if not checks:
-        return empty_findings(df)
+        return df.limit(0).select(*keep).join(empty_findings(df)) if keep else empty_findings(df)
     cells = [
         F.when(c.bad, F.struct(F.lit(c.column).alias("column_name"), c.text.cast("string").alias("value"), F.lit(c.check_type).alias("check_type")))
         for c in checks
     ]
     found = F.filter(F.array(*cells), lambda cell: cell.isNotNull())
-    dated = df.select(timestamp_text(col(resolve_column(df, ts))).alias("date_info"), F.explode(found).alias("_cell"))
-    return dated.select("date_info", "_cell.*")
+    dated = df.select(*keep, timestamp_text(col(resolve_column(df, ts))).alias("date_info"), F.explode(found).alias("_cell"))
+    return dated.select(*keep, "date_info", "_cell.*")
 
 
 def _finite_double(c: Column, dtype: T.DataType) -> Column:
@@ -177,6 +177,8 @@ def _ratio_parts(ratio) -> tuple[int, int]:
 
 def _text_cells(df: DataFrame, names: list[str], keep: list[Column]) -> DataFrame:
     """``column_name, value`` for the non-NULL texts of the given columns, each row's beside ``keep``."""
+    if not names:
+        return df.limit(0).select(*keep, F.lit("").alias("column_name"), F.lit("").alias("value"))
     cells = [F.struct(F.lit(name).alias("column_name"), col(name).cast("string").alias("value")) for name in names]
     return df.select(*keep, F.explode(F.array(*cells)).alias("_c")).select("*", "_c.*").drop("_c")
 
@@ -274,14 +276,15 @@ def monthly_nulls(df: DataFrame, ts: str, fields: list[T.StructField]) -> DataFr
     )
 
 
-def null_rate_findings(months: DataFrame, fields: list[T.StructField], max_pct: float = 5) -> DataFrame:
+def null_rate_findings(months: DataFrame, fields: list[T.StructField], max_pct: float = 5, keep: tuple[str, ...] = ()) -> DataFrame:
     """Findings from the counts of :func:`monthly_nulls`."""
     entries = F.array(
         *[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_n{i}").alias("nulls")) for i, f in enumerate(fields)]
     )
-    long = months.select("_m", "_rows", F.explode(entries).alias("_e")).select("_m", "_rows", "_e.*")
+    long = months.select(*keep, "_m", "_rows", F.explode(entries).alias("_e")).select(*keep, "_m", "_rows", "_e.*")
     p, q = _ratio_parts(max_pct)
     return long.where(F.col("nulls") * (100 * q) > F.col("_rows") * p).select(
+        *keep,
         year_month_of(F.col("_m")).alias("date_info"),
         "column_name",
         fixed2_text(F.col("nulls"), F.col("_rows"), 100).alias("value"),
@@ -308,16 +311,17 @@ def monthly_row_counts(df: DataFrame, ts: str) -> DataFrame:
     )
 
 
-def row_count_change_findings(counts: DataFrame, max_pct: float = 50) -> DataFrame:
-    """Findings from monthly counts ``_m, n``: each month against the previous month present.
+def row_count_change_findings(counts: DataFrame, max_pct: float = 50, by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Findings from monthly counts ``_m, n``: each month against the previous month present, apart for each ``by``.
 
     The window runs over one row per month, so its single partition stays small.
     """
-    prev = F.lag("n").over(Window.orderBy("_m"))
+    prev = F.lag("n").over(Window.partitionBy(*by).orderBy("_m"))
     p, q = _ratio_parts(max_pct)
     with_prev = counts.withColumn("_prev", prev)
     change = F.abs(F.col("n") - F.col("_prev")) * (100 * q)
     return with_prev.where(F.col("_prev").isNotNull() & (F.col("_prev") > 0) & (change > F.col("_prev") * p)).select(
+        *keep,
         year_month_of(F.col("_m")).alias("date_info"),
         F.lit(ROW_COUNT_COLUMN).alias("column_name"),
         signed_percent_change_text(F.col("n"), F.col("_prev")).alias("value"),
