@@ -1,7 +1,7 @@
 """Reading fields of JSON text through Spark's semi-structured VARIANT type.
 
-``try_parse_json`` accepts only one complete JSON value, so truncated text, a
-trailing fragment or NULL gives NULL. Keys are matched with their exact case.
+``try_parse_json`` gives NULL for truncated text and NULL, but ignores what follows a complete
+value; :func:`parse_whole` doesn't. Keys are matched with their exact case.
 Numeric reads accept JSON numbers and strings only: a boolean, object or array
 gives NULL rather than being coerced.
 """
@@ -19,10 +19,16 @@ _WHOLE_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def parse_details(text: Column) -> Column:
-    """Details text parsed into a VARIANT; NULL when it is not one complete JSON value."""
+    """Details text parsed into a VARIANT; NULL when it doesn't begin with a complete JSON value."""
     return F.try_parse_json(text)
 
 
+def parse_whole(text: Column) -> Column:
+    """Text parsed into a VARIANT; NULL when it is not one complete JSON value and nothing else."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))  # text after the value breaks the list, or makes it longer
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def _path(key: str) -> str:
     return "$." + key
 

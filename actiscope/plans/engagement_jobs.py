@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from actiscope.operators import approx, engagement, returning, visits
+from actiscope.operators import approx, cohorts, engagement, returning, visits
 from actiscope.sources.activity import activity_log, save_activity_log
 from actiscope.sources.tables import TableStore, read_table
 
@@ -79,6 +79,16 @@ def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.product_conversion(_log(spark, tables_dir))
 
 
+def cohort_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's new users through all later months: activity, purchases and revenue to date."""
+    return cohorts.cohort_lifetime_value(_log(spark, tables_dir))
+
+
+def monthly_activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, new and returning users by the country and platform that they had at the time."""
+    return cohorts.monthly_activity_by_segment(_log(spark, tables_dir), read_table(spark, tables_dir, "users"))
+
+
 def predict_next_month_return(spark: SparkSession, tables_dir: str, month_end: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
     """How likely each new user of the month before ``month_end`` is to return in the month after it."""
     return returning.next_month_return_scores(_log(spark, tables_dir), month_end)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actiscope.functions.json import parse_details
+from actiscope.functions.json import parse_whole
 from actiscope.sources.schemas import ACTIVITY_LOG_COMMENTS
 from actiscope.sources.tables import TableStore
 
@@ -22,7 +22,7 @@ def activity_log(raw: DataFrame) -> DataFrame:
     """
     details = raw["activity_details"]
     if dict(raw.dtypes)["activity_details"] != "variant":
-        details = parse_details(details.cast("string"))
+        details = parse_whole(details.cast("string"))
     return raw.select(
         raw["user_id"].cast("string").alias("user_id"),
         raw["activity_type"].cast("string").alias("activity_type"),
