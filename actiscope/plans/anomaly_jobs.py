@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiscope.operators import anomalies as A
+from actiscope.operators.explain import explain_monthly_findings
+from actiscope.operators.profile import column_profiles, quartile_outliers
 from actiscope.plans.publish import publish_findings
 from actiscope.sources.tables import TableStore, read_stored_columns
 
 #: Fixed as-of date and run time of the scheduled scans.
 SCAN_AS_OF = "2024-07-01"
 SCAN_RUN_TS = dt.datetime(2024, 7, 1, 6, 0)
+#: The tables whose columns are profiled.
+PROFILED = ("activity_log", "activity_feed", "users", "products", "device_pings")
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,3 +125,19 @@ def findings_digest(findings: DataFrame) -> DataFrame:
         F.min("date_info").alias("first_date_info"),
         F.max("date_info").alias("last_date_info"),
     )
+
+
+def explain_findings_device_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which systems, app versions and networks account for each monthly finding of device_pings."""
+    return explain_monthly_findings(_t(spark, tables_dir, "device_pings"), "pinged_at", ["os_name", "app_version", "network"])
+
+
+def quartile_outliers_device_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells far outside their column's middle half, which sentinel readings can't hide."""
+    return quartile_outliers(_t(spark, tables_dir, "device_pings"), "pinged_at")
+
+
+def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of every column of every data table, for setting the checks' thresholds."""
+    profiles = [column_profiles(_t(spark, tables_dir, t)).select(F.lit(t).alias("table_name"), "*") for t in PROFILED]
+    return reduce(DataFrame.unionByName, profiles)
