@@ -53,7 +53,14 @@ def _tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: F.length(x) > 2))
 
 
-def _rule_table(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
+def _rule_table(spark: SparkSession, rules: tuple[UrlRule, ...] | DataFrame) -> DataFrame:
+    if isinstance(rules, DataFrame):
+        host, path = F.translate("host", UPPER, LOWER), F.coalesce("path", F.lit("/"))
+        quoted = F.replace(F.concat(host, path), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        pattern = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?\Q"), quoted, F.lit(r"\E"))
+        return rules.select(
+            F.concat(host, path).alias("rule"), "verdict", host.alias("host"), path.alias("path"), pattern.alias("pattern")
+        ).where("host > '' AND verdict IS NOT NULL")
     rows = [
         F.struct(
             F.lit(r.host + r.path).alias("rule"),
@@ -68,7 +75,7 @@ def _rule_table(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] = RULES, otherwise: str = "allow"
+    pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] | DataFrame = RULES, otherwise: str = "allow"
 ) -> DataFrame:
     """Every row of ``pages`` with ``host``, ``path``, the ``rule`` that decided and its ``verdict``.
 
@@ -76,12 +83,15 @@ def filter_urls(
     URL that no rule fits, a null URL and one without ``://`` get a null rule and the
     verdict ``otherwise``. Repeated rows stay; columns of ``pages`` that have the names
     of the four new ones are replaced.
+
+    A long list of rules is best given as a table of ``verdict, host, path``, which Spark joins like
+    any other. A null path means the whole host; rows without host or verdict are no rules.
     """
     spark = pages.sparkSession
     new = ("host", "path", "rule", "verdict")
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in new]
     link = F.col(f"`{url}`")
-    if not rules:
+    if not isinstance(rules, DataFrame) and not rules:
         return pages.select(
             *kept, url_host(link).alias("host"), url_path(link).alias("path"),
             F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"),
