@@ -128,7 +128,7 @@ def test_stages_on_stored_tables(spark):
     clean = corpus_pipeline.drop_benchmark_leaks(spark, made, folder)
     assert [r.doc_id for r in clean.collect()] == [-2] and clean.columns == docs.columns
 
-    folder = tables_dir("sf0.01")  # the smaller tables label eleven toxic documents only
+    folder = tables_dir("sf0.1")  # the smaller tables label 50 toxic documents at most, in four languages: too few to learn from
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     polite = corpus_pipeline.drop_toxic(spark, docs, folder)
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).join(docs, "doc_id").select("doc_id", "toxic")
