@@ -82,12 +82,7 @@ class MonthlyBackfill:
         if active_next is None:
             size, retained = cohort.count(), 0
         else:
-            marks = active_next.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("_u"), F.lit(True).alias("_next"))
-            counts = (
-                cohort.join(marks, cohort["user_id"] == marks["_u"], "left")
-                .agg(F.count(F.lit(1)).alias("size"), F.count("_next").alias("retained"))
-                .first()
-            )
+            counts = with_return(cohort, active_next).agg(F.count(F.lit(1)).alias("size"), F.count("_next").alias("retained")).first()
             size, retained = counts["size"], counts["retained"]
         stats = self._read(STATS, "year_month string, mau bigint, avg_activities_per_user double, top_products string, month int")
         row = stats.where(F.col("month") == month).select(
@@ -108,9 +103,8 @@ class MonthlyBackfill:
         rows = self._rows_of(m)
         self._write(self._month_stats(rows), STATS, m)
         active = materialize(rows.select("user_id").distinct())
-        earlier = self._read(COHORTS, "user_id string, month int").where(F.col("month") < m).select(F.col("user_id").alias("_seen"))
-        new_users = active.join(earlier, active["user_id"].eqNullSafe(earlier["_seen"]), "left_anti")
-        self._write(new_users, COHORTS, m)
+        earlier = self._read(COHORTS, "user_id string, month int").where(F.col("month") < m)
+        self._write(never_seen(active, earlier), COHORTS, m)
         if i > 0:
             p = months[i - 1]
             self._finalise(p, self._cohort(p), active if m == p + 1 else None)
@@ -147,6 +141,22 @@ class MonthlyBackfill:
         )
 
 
+def never_seen(active: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The users of ``active`` who are not in ``earlier``, the NULL user like any other.
+
+    Every month is joined anew, so broadcasts would send the users through the Spark driver
+    again and again; here and in :func:`with_return` both sides are shuffled instead.
+    """
+    seen = earlier.select(F.col("user_id").alias("_seen")).hint("merge")
+    return active.join(seen, active["user_id"].eqNullSafe(seen["_seen"]), "left_anti")
+
+
+def with_return(cohort: DataFrame, active_next: DataFrame) -> DataFrame:
+    """The cohort's users with ``_next``, true for those in ``active_next`` and else NULL; the NULL user never returns."""
+    marks = active_next.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("_u"), F.lit(True).alias("_next")).hint("merge")
+    return cohort.join(marks, cohort["user_id"] == marks["_u"], "left")
+
+
 def _hashable(log: DataFrame) -> DataFrame:
     """Parsed details as text again, as Spark hashes no VARIANT."""
     return log.withColumns({name: F.to_json(name) for name, kind in log.dtypes if kind == "variant"})
