@@ -51,7 +51,7 @@ def locate_phrases(words: Words, size: int, phrases: np.ndarray) -> np.ndarray:
 
 def repeated_passages(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """``doc_id, spans``: runs of ``passage``-word windows that a document with a smaller id also has."""
-    shares = shares_of(documents)
+    anchor_shares, window_shares = shares_of(documents)
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
         at = 0
@@ -84,8 +84,8 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE) -> DataFrame
         at = np.flatnonzero(later)
         return run[at], at - (np.cumsum(sizes) - sizes)[run[at]], np.ones(len(at), np.int64)
 
-    anchors = recurring_anchors(documents, lambda part: _windows(Words(Texts(part)), passage), shares)
-    return covered_spans(documents, anchors, describe, repeated, shares, within=False)
+    anchors = recurring_anchors(documents, lambda part: _windows(Words(Texts(part)), passage), anchor_shares)
+    return covered_spans(documents, anchors, describe, repeated, window_shares, within=False)
 
 
 def kept_words(text: Column, spans: Column, passage: int = PASSAGE) -> Column:

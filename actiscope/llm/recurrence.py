@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from actiscope.llm.text import column_pieces, gram_hashes, window_min
 
-#: Text for which one task compares anchors or windows.
-SHARE_BYTES = 12 << 20
+#: Text for which anchors are compared at a time, and for which windows are. Windows overlap, so
+#: their runs take several times the room of the text, and sorting them many times that.
+ANCHOR_BYTES, WINDOW_BYTES = 12 << 20, 1 << 20
 
 
 @dataclass
@@ -74,10 +75,11 @@ class Windows:
         return starts, filled[last] - filled[starts]
 
 
-def shares_of(documents: DataFrame) -> int:
-    """Number of tasks among which to deal out what is compared."""
+def shares_of(documents: DataFrame) -> tuple[int, int]:
+    """Numbers of groups among which to deal out anchors, and runs of windows, that are compared."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARE_BYTES))
+    least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-size // ANCHOR_BYTES)), max(least, -(-size // WINDOW_BYTES))
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -150,7 +152,7 @@ def covered_spans(
 
     ``describe`` gives, for a batch of documents with their anchors, the runs to compare:
     row in the batch, start, number of windows, anchor and content. ``repeated`` compares the runs
-    of one task, without those whose whole content comes earlier, and
+    of one group, without those whose whole content comes earlier, and
     returns run number, offset and length of the redundant parts.
     """
 

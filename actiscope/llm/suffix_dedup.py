@@ -68,7 +68,7 @@ def _dense(numbers: np.ndarray) -> np.ndarray:
 
 def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
     """``doc_id, spans``: starts of ``length``-byte strings that also start earlier in the corpus."""
-    shares = shares_of(documents)
+    anchor_shares, window_shares = shares_of(documents)
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
         at = 0
@@ -107,8 +107,8 @@ def repeated_strings(documents: DataFrame, length: int = STRING) -> DataFrame:
         first, last = np.flatnonzero(begin), np.flatnonzero(end)
         return run[first], offset[first], last - first + 1
 
-    anchors = recurring_anchors(documents, lambda part: _windows(Texts(part), length), shares)
-    return covered_spans(documents, anchors, describe, repeated, shares, within=True)
+    anchors = recurring_anchors(documents, lambda part: _windows(Texts(part), length), anchor_shares)
+    return covered_spans(documents, anchors, describe, repeated, window_shares, within=True)
 
 
 def kept_bytes(text: Column, spans: Column, length: int = STRING) -> Column:

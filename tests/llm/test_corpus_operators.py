@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from actiscope.llm import html_text, ngram_join, packing, phrase_dedup, quality, suffix_dedup, top_k, toxicity, url_filter
+from actiscope.llm import html_text, ngram_join, packing, phrase_dedup, quality, recurrence, suffix_dedup, top_k, toxicity, url_filter
 from actiscope.llm.decontamination import benchmark_leaks
 
 WORDS = ["alpha", "beta", "Gamma", "delta,", "épsilon", "zeta", "eta", "theta", "iota", "kappa", "la", "mu"]
@@ -107,6 +107,12 @@ def test_repeated_strings_go_and_the_first_stays(documents, texts):
     assert {r.doc_id: (r.n_removed, r.kept) for r in rows.collect()} == want
 
 
+def test_windows_are_compared_in_small_groups(spark):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), 1 << 20).alias("text"))
+    anchors, windows = recurrence.shares_of(docs)
+    assert anchors == int(spark.conf.get("spark.sql.shuffle.partitions")) and windows == 40
+
+
 def test_a_passage_held_twice_by_one_document_stays(spark):
     rng = random.Random(6)
     passage = sentence(rng, 200)
