@@ -10,6 +10,7 @@ into full sequences; only the last one of a share can be short.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,11 @@ HASHED, DIMENSIONS, BITS = 512, 3, 20
 #: Distinct words whose tokens a task remembers at a time.
 REMEMBERED = 1 << 20
 #: Words that the tokenizer gets at a time, and the signs of which one stands between them.
-ENCODED_TOGETHER = 1 << 12
+ENCODED_TOGETHER = 1 << 8
 SIGNS = "^~|`"
+#: Letters of plain words, which any normalizer that lowers or composes letters leaves as they are.
+LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN = re.compile(f"[{LETTERS}]+")
 
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
@@ -39,7 +44,8 @@ class WordTokenizer:
     """Token ids of many texts at once, for tokenizers that drop white space.
 
     Such a tokenizer treats each word by itself, so a word is encoded once and looked up
-    afterwards.
+    afterwards. Where it also parts letters from the punctuation behind them, these count as
+    two words, as far fewer then differ.
     """
 
     def __init__(self, path: str):
@@ -51,63 +57,106 @@ class WordTokenizer:
         # Where the tokenizer puts A-Z in lower case anyway, words that differ in it are one.
         upper, normalizer = string.ascii_uppercase, self.tokenizer.normalizer
         self.one_case = normalizer is not None and normalizer.normalize_str(upper) == upper.lower()
-        signs = ((sign, self._ids([sign])[0]) for sign in SIGNS)
+        signs = ((sign, self._ids(self.tokenizer, [sign])[0]) for sign in SIGNS)
         self.sign, self.sign_id = next(((sign, ids[0]) for sign, ids in signs if len(ids) == 1), ("", -1))
+        self.plain = self._for_plain_words(path)
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = "".join(mark for mark in string.punctuation if mark not in special and self._parts(mark))
+        #: For each byte, 1 if it is a letter, 2 if a mark that letters end before, else 0.
+        self.kinds = bytes((chr(i) in string.ascii_letters) + 2 * (chr(i) in marks) for i in range(256))
         self._forget()
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text, piece by piece."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if cutter is None else [piece for piece, _ in cutter.pre_tokenize_str(text)]
+
+    def _parts(self, mark: str) -> bool:
+        """Whether letters end before this mark, whatever follows it."""
+        texts = [("a", mark + after) for after in ["", *string.ascii_lowercase, *string.digits, *string.punctuation]]
+        return self._pieces(" ".join(a + b for a, b in texts)) == self._pieces(" ".join(f"{a} {b}" for a, b in texts))
+
+    def _for_plain_words(self, path: str):
+        """The tokenizer without its rules for signs, digits and accents, if words of letters need none of them."""
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        pairs = " ".join([LETTERS, *(a + b for a in LETTERS for b in LETTERS)])
+        at_spaces = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        for cutter in (at_spaces, pre_tokenizers.Sequence([at_spaces, as_bytes])):
+            if [piece for piece, _ in cutter.pre_tokenize_str(pairs)] == self._pieces(pairs):
+                plain = Tokenizer.from_file(path)
+                plain.normalizer, plain.pre_tokenizer = None, cutter
+                if self._ids(plain, [self.sign]) == [[self.sign_id]]:
+                    return plain
+        return self.tokenizer
+
     def _forget(self) -> None:
         self.number: defaultdict[bytes, int] = defaultdict(count().__next__)  # numbers new words as they come
-        self.ids, self.sizes, self.used = np.zeros(1 << 16, self.dtype), np.zeros(1 << 16, np.int64), 0
+        self.ids, self.starts, self.sizes, self.used = np.zeros(1 << 16, self.dtype), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _ids(tokenizer, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and how many each has.
 
         One text of all words, with a sign between them, is encoded much faster than each by
         itself. If a word holds the sign too, the signs don't add up, and the words are encoded singly.
         """
         if self.sign:
-            ids = np.array(self._ids([f" {self.sign} ".join(words)])[0], self.dtype)
+            ids = np.array(self._ids(tokenizer, [f" {self.sign} ".join(words)])[0], self.dtype)
             ends = np.append(np.flatnonzero(ids == self.sign_id), len(ids))
             if len(ends) == len(words):
                 return ids[ids != self.sign_id], np.diff(ends, prepend=-1) - 1
-        found = self._ids(words)
+        found = self._ids(tokenizer, words)
         return np.array([i for ids in found for i in ids], self.dtype), np.array([len(ids) for ids in found])
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Store the ids of the words numbered last."""
-        parts = [words[i : i + ENCODED_TOGETHER] for i in range(0, len(words), ENCODED_TOGETHER)]
-        flat, sizes = map(np.concatenate, zip(*(self._encode_words([w.decode("utf-8", "replace") for w in part]) for part in parts), strict=True))
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+    def _learn(self, first: int, words: list[bytes]) -> None:
+        """Store the ids of the words numbered last, from ``first`` on."""
         while len(self.number) > len(self.sizes):
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.sizes[len(self.number) - len(sizes) : len(self.number)] = sizes
-        self.used += len(flat)
+            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = np.array([_PLAIN.fullmatch(text) is not None for text in texts])
+        for tokenizer, places in ((self.plain, np.flatnonzero(plain)), (self.tokenizer, np.flatnonzero(~plain))):
+            for at in range(0, len(places), ENCODED_TOGETHER):
+                some = places[at : at + ENCODED_TOGETHER]
+                ids, sizes = self._encode_words(tokenizer, [texts[i] for i in some.tolist()])
+                while self.used + len(ids) > len(self.ids):
+                    self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+                self.ids[self.used : self.used + len(ids)] = ids
+                self.starts[first + some], self.sizes[first + some] = self.used + np.cumsum(sizes) - sizes, sizes
+                self.used += len(ids)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and after how many of them each text ends."""
+        read = Texts(texts)
+        data = read.data.tobytes()
+        data = data.lower() if self.one_case else data
+        kinds = np.frombuffer(data.translate(self.kinds), np.uint8)
+        # A text may begin with a mark after one that ends with a letter; a space before it does no harm.
+        parted = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+        offsets = read.offsets + np.searchsorted(parted, read.offsets)
+        spaced = pa.LargeStringArray.from_buffers(len(read), pa.py_buffer(offsets), pa.py_buffer(np.insert(np.frombuffer(data, np.uint8), parted, 32)))
+        split = pc.ascii_split_whitespace(spaced)
+        return split.flatten().dictionary_encode(), split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and how many each has."""
         if len(self.number) > REMEMBERED:
             self._forget()
-        read = Texts(texts)
-        data = read.data.tobytes()
-        data = data.lower() if self.one_case else data
-        words: list[bytes] = []
-        ends = np.zeros(len(read.offsets) - 1, np.int64)
-        for i, (a, b) in enumerate(zip(read.offsets[:-1], read.offsets[1:], strict=True)):
-            words += data[a:b].split()
-            ends[i] = len(words)
+        words, ends = self._words(texts)
+        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         known = len(self.number)
-        which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
         if new := len(self.number) - known:
-            self._learn(list(islice(reversed(self.number), new))[::-1])
+            self._learn(known, list(islice(reversed(self.number), new))[::-1])
+        which = which[words.indices.to_numpy()]
         sizes = self.sizes[which]
-        starts = (np.cumsum(self.sizes[: len(self.number)]) - self.sizes[: len(self.number)])[which]
         total = np.concatenate(([0], np.cumsum(sizes)))
-        return self.ids[ragged(starts, sizes)], np.diff(total[ends], prepend=0)
+        return self.ids[ragged(self.starts[which], sizes)], np.diff(total[ends], prepend=0)
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -165,7 +214,7 @@ def pack_texts(
             if tokenizer not in _tokenizers:
                 _tokenizers[tokenizer] = WordTokenizer(tokenizer)
             at = 0
-            for part in column_pieces(batch["text"]):
+            for part in column_pieces(batch["text"], 1 << 23):
                 ids, sizes = _tokenizers[tokenizer].encode(part)
                 data, ends = ids.tobytes(), np.cumsum(sizes) * ids.itemsize
                 rows = [data[b - n : b] for b, n in zip(ends, sizes * ids.itemsize, strict=True)]

@@ -154,6 +154,21 @@ def test_packing_loses_no_token(documents, texts):
         assert sum(n for _, n in parts) <= 256
 
 
+def test_words_are_encoded_once_with_and_without_punctuation():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordTokenizer(path)
+    texts = [
+        "Word, word. (word) word's don't. x'.s 1.5 a1.b2 word", ". word", None, "", " \t", "Été. «été». e\u0301. a\u0338. x\u2026. x^y ^ a^",
+        "word<|endoftext|>word <|startoftext|>. \x1c. \x85",
+    ]
+    ids, sizes = words.encode(pa.array(texts, pa.string()))
+    want = [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == [i for found in want for i in found] and sizes.tolist() == [len(found) for found in want]
+    known = len(words.number)
+    words.encode(pa.array(["word; word! word?"]))
+    assert b"word" in words.number and len(words.number) <= known + 3 and b"word;" not in words.number
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_the_cube():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_key(cells, 3)
